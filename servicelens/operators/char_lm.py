@@ -129,7 +129,7 @@ def score_block(texts: pd.DataFrame, model: pd.DataFrame, order: int, keep: int
     Returns the best ``keep`` classes of each text (all when None, with ties
     at the cut kept) and the block's log-sum-exp per text.
     """
-    empty = pd.DataFrame({"id": pd.Series(dtype="int64"), "class": pd.Series(dtype="str"),
+    empty = pd.DataFrame({"id": pd.Series(dtype="str"), "class": pd.Series(dtype="str"),
                           "log_joint": pd.Series(dtype="float64"),
                           "block_lse": pd.Series(dtype="float64")})
     if texts.empty or model.empty:
@@ -223,7 +223,7 @@ _SCORE_SCHEMA = T.StructType([
     T.StructField("task", T.StringType()),
     T.StructField("tb", T.IntegerType()),
     T.StructField("cb", T.IntegerType()),
-    T.StructField("id", T.LongType()),
+    T.StructField("id", T.StringType()),
     T.StructField("class", T.StringType()),
     T.StructField("log_joint", T.DoubleType()),
     T.StructField("block_lse", T.DoubleType()),
@@ -235,7 +235,7 @@ def char_lm_score(model: CharLanguageModel, texts: DataFrame, id_col: str, text_
                   classes_per_block: int = 256) -> DataFrame:
     """Log joint and posterior of each text under the classes of each task.
 
-    ``texts`` holds an integer id and the text as the task expects it.
+    ``texts`` holds an id and the text as the task expects it.
     With ``keep`` only the best classes are returned (ranked by log joint at
     nine decimals, ties by class); the posterior always normalises over all
     classes.  Output: id, task, class, log_joint, probability, rank.
@@ -247,8 +247,12 @@ def char_lm_score(model: CharLanguageModel, texts: DataFrame, id_col: str, text_
         F.sum("examples").alias("all_examples"), F.count("*").alias("n_classes"))
     sizes = {r["task"]: r["n_classes"] for r in task_stats.collect()}
     if not sizes:
-        return spark.createDataFrame([], "id long, task string, class string, log_joint double, "
-                                         "probability double, rank int")
+        return spark.createDataFrame(
+            [], T.StructType([texts.schema[id_col]] + [
+                T.StructField("task", T.StringType()), T.StructField("class", T.StringType()),
+                T.StructField("log_joint", T.DoubleType()),
+                T.StructField("probability", T.DoubleType()),
+                T.StructField("rank", T.IntegerType())]))
     n_texts = texts.count()
     tb_count = block_count(n_texts, texts_per_block)
     cb_count = block_count(max(sizes.values()), classes_per_block)
@@ -259,7 +263,8 @@ def char_lm_score(model: CharLanguageModel, texts: DataFrame, id_col: str, text_
         .withColumn("cb", assign_block(F.col("class"), cb_count))
     )
     rows = replicate(rows, "tb", tb_count)
-    queries = texts.select(F.col(id_col).cast("long").alias("id"),
+    id_type = texts.schema[id_col].dataType
+    queries = texts.select(F.col(id_col).cast("string").alias("id"),
                            F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     queries = queries.withColumn("tb", assign_block(F.col("id"), tb_count))
     queries = queries.withColumn("task", F.explode(F.array(*[F.lit(t) for t in tasks])))
@@ -293,7 +298,7 @@ def char_lm_score(model: CharLanguageModel, texts: DataFrame, id_col: str, text_
     if keep is not None:
         ranked = ranked.filter(F.col("rank") <= keep)
     return ranked.select(
-        F.col("id").alias(id_col), "task", "class", "log_joint",
+        F.col("id").cast(id_type).alias(id_col), "task", "class", "log_joint",
         F.exp(F.col("log_joint") - F.col("lse")).alias("probability"),
         F.col("rank").cast("int").alias("rank"),
     )
