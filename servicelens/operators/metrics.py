@@ -166,23 +166,30 @@ def global_positions(df: DataFrame, order: Sequence[str], partitions: int | None
         "pid", "mid", "local")
 
 
-def running_hit_rate(items: DataFrame, hits: DataFrame, order: str, every: int = 100,
-                     group: str = "attribute") -> DataFrame:
+def running_hit_rate(items: DataFrame, hits: DataFrame, order: str, groups: Sequence[str],
+                     every: int = 100, group: str = "attribute") -> DataFrame:
     """Cumulative hits and rate per group at every ``every``-th item in ``order``.
 
-    ``items`` lists the ordered items once; ``hits`` holds (group, item,
-    hit 0/1).  Positions are computed once for all groups, summed per full
-    block of ``every`` items, and the cumulative sum runs over blocks only.
+    ``items`` lists the ordered items once; ``hits`` holds (group, item)
+    for each hit.  Positions are computed once for all groups and hits are
+    summed per full block of ``every`` items; the cumulative sum then runs
+    over one row per block, so the ordered window stays small.
     """
     positioned = global_positions(items.select(order), [order])
-    total = positioned.count()
-    full_blocks = total // every
-    blocks = (
+    full_blocks = positioned.count() // every
+    spark = items.sparkSession
+    if full_blocks == 0:
+        return spark.createDataFrame([], f"{group} string, n long, hits long, rate double")
+    block_sums = (
         hits.join(positioned, order)
         .withColumn("block", F.ceil(F.col("pos") / every))
         .filter(F.col("block") <= full_blocks)
-        .groupBy(group, "block").agg(F.sum("hit").alias("block_hits"))
+        .groupBy(group, "block").agg(F.count("*").alias("block_hits"))
     )
+    grid = spark.createDataFrame([(g,) for g in groups], f"{group} string").select(
+        group, F.explode(F.sequence(F.lit(1), F.lit(full_blocks))).alias("block")).withColumn(
+        "block", F.col("block").cast("long"))
+    blocks = grid.join(block_sums, [group, "block"], "left").fillna(0, ["block_hits"])
     cw = Window.partitionBy(group).orderBy("block").rowsBetween(Window.unboundedPreceding, 0)
     return blocks.select(
         group, (F.col("block") * every).cast("long").alias("n"),
