@@ -58,7 +58,7 @@ def service_path(model_dir: str, service: str) -> str:
     return f"{model_dir.rstrip('/')}/service={quote(service, safe='')}"
 
 
-def run_parallel(tasks, workers: int = 4):
+def run_parallel(tasks, workers: int = 8):
     """Run independent Spark actions from a few threads so small jobs overlap."""
     with ThreadPoolExecutor(max_workers=workers) as pool:
         return list(pool.map(lambda f: f(), tasks))

@@ -252,7 +252,8 @@ def fit_blend_weights(spark: SparkSession, tables_dir: str, with_features: bool
     hist = history_table(spark, tables_dir)
     models = risk.fit_risk_models(hist, suggesters=False).persist()
     scored = risk.change_risk(models, hist, id_col="change_number")
-    rows = scored.join(hist.select("change_number", "result", "features"), "change_number")
+    rows = scored.drop("prediction").join(hist.select("change_number", "result", "features"),
+                                          "change_number")
     cols = ["bayes", "text"]
     if with_features:
         f = risk.feature_text_confidence(models, hist, "change_number").select(
@@ -263,7 +264,7 @@ def fit_blend_weights(spark: SparkSession, tables_dir: str, with_features: bool
         rows.withColumn("label", F.col("result").cast("double"))).persist()
     n = data.count()
     svm = LinearSVC(featuresCol="x", labelCol="label", regParam=1.0 / (c * max(n, 1)),
-                    standardization=False, maxIter=1000, tol=1e-6)
+                    standardization=False, maxIter=100, tol=1e-6)
     model = svm.fit(data)
     w = model.coefficients.toArray().tolist()
     out = [(w[0], w[1], w[2] if with_features else None, float(model.intercept))]
