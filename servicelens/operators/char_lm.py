@@ -56,20 +56,35 @@ class CharLanguageModel:
 
 
 def gram_counts(texts: DataFrame, id_col: str, text_col: str, order: int) -> DataFrame:
-    """(id, context, symbol, m): n-gram counts of each padded text, all context lengths."""
+    """(id, context, symbol, m): n-gram counts of each padded text, all context lengths.
+
+    A gram of length L ending at a predicted symbol is its context (L-1
+    symbols) plus the symbol, so the counts of every context length are the
+    counts of all substrings of length 1..order, leaving out the first
+    boundary symbol.  The text is split into code points once; longer grams
+    are zips of shorter ones with the shifted symbols, so surrogate pairs
+    stay whole.  Grams are counted per text before being split into
+    context and symbol.
+    """
     symbols = F.regexp_extract_all(padded(text_col), F.lit("(?s)(.)"), 1)
-    staged = texts.select(id_col, symbols.alias("s"))
-    positions = F.sequence(F.lit(1), F.size("s") - 1)
-    grams = F.flatten(F.transform(positions, lambda i: F.transform(
-        F.sequence(F.lit(0), F.least(F.lit(order - 1), i)),
-        lambda k: F.struct(
-            F.array_join(F.slice(F.col("s"), i - k + 1, k), "").alias("context"),
-            F.element_at(F.col("s"), i + 1).alias("symbol"),
-        ),
-    )))
-    return (
+    staged = texts.select(id_col, symbols.alias("s")).withColumn("n", F.size("s"))
+    parts = [F.slice("s", 2, F.col("n") - 1)]
+    current = F.col("s")
+    for length in range(2, order + 1):
+        count = F.greatest(F.col("n") - length + 1, F.lit(0))
+        current = F.zip_with(F.slice(current, 1, count), F.slice("s", length, count),
+                             lambda a, b: F.concat(a, b))
+        parts.append(current)
+    grams = F.concat(*parts) if len(parts) > 1 else parts[0]
+    counted = (
         staged.select(id_col, F.explode(grams).alias("g"))
-        .groupBy(id_col, "g.context", "g.symbol").agg(F.count("*").alias("m"))
+        .groupBy(id_col, "g").agg(F.count("*").alias("m"))
+    )
+    return counted.select(
+        id_col,
+        F.expr("substring(g, 1, char_length(g) - 1)").alias("context"),
+        F.expr("substring(g, char_length(g), 1)").alias("symbol"),
+        "m",
     )
 
 
@@ -254,7 +269,9 @@ def char_lm_score(model: CharLanguageModel, texts: DataFrame, id_col: str, text_
                 T.StructField("probability", T.DoubleType()),
                 T.StructField("rank", T.IntegerType())]))
     n_texts = texts.count()
-    tb_count = block_count(n_texts, texts_per_block)
+    parallel = texts.sparkSession.sparkContext.defaultParallelism
+    tb_count = block_count(n_texts, texts_per_block,
+                           at_least=min(parallel, max(1, n_texts // 250)))
     cb_count = block_count(max(sizes.values()), classes_per_block)
 
     rows = (

@@ -14,10 +14,8 @@ from urllib.parse import quote
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import IDF, HashingTF, SQLTransformer, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,8 +39,8 @@ def text_pipeline(num_features: int = 1000, max_iter: int = 50, reg_param: float
 
 
 def positive_probability(col: str = "probability") -> F.Column:
-    """Element 1 (the positive class) of a probability vector."""
-    return vector_to_array(F.col(col))[1]
+    """Element 1 (the positive class) of a probability vector; 0 for a one-class model."""
+    return F.coalesce(F.get(vector_to_array(F.col(col)), 1), F.lit(0.0))
 
 
 def score(model: PipelineModel, df: DataFrame, keep: list[str]) -> DataFrame:
@@ -73,34 +71,46 @@ def area_under_roc(scored: DataFrame, label: str = "label", score_col: str = "pr
 
 def cross_validate(train: DataFrame, grid: dict, folds: int = 2, seed: int = 12345,
                    elastic_net: float = 0.8, reg_param: float = 0.01):
-    """Grid search over hashed features and iterations by mean held-out AUC.
-
-    Returns (best num_features, best max_iter, cv_auc, refitted model).
-    Fold membership is a hash of the row key, fixed by ``seed``.
+    """Grid search over hashed features and iterations by mean held-out ROC area.
+
+    Returns (best num_features, best max_iter, cv_auc, model refitted on all
+    of ``train``).  Fold membership is a hash of the row key, fixed by
+    ``seed``.  Words are hashed once per feature count and IDF is fitted once
+    per fold, so only the regression is refitted per grid cell.  A held-out
+    fold with one class has no ROC area and counts as 0.5.  Ties go to fewer
+    features, then fewer iterations.
     """
     from servicelens.functions import row_key, uniform_draw
+    from servicelens.operators.metrics import area_under_roc as exact_auc
 
-    pipe = text_pipeline(reg_param=reg_param, elastic_net=elastic_net)
-    stages = pipe.getStages()
-    htf, lr = stages[2], stages[4]
-    params = (ParamGridBuilder().addGrid(htf.numFeatures, grid["num_features"])
-              .addGrid(lr.maxIter, grid["max_iter"]).build())
     fold = F.floor(uniform_draw(seed, "fold", row_key(["incident_id", "text", "label"])) * folds)
-    data = train.withColumn("fold", fold.cast("int"))
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="label",
-                                              metricName="areaUnderROC", numBins=0)
-    evaluator.setRawPredictionCol("probability")
-    cv = CrossValidator(estimator=pipe, estimatorParamMaps=params, evaluator=evaluator,
-                        numFolds=folds, foldCol="fold", parallelism=4)
-    cv_model = cv.fit(data)
-    metrics = cv_model.avgMetrics
-    best = None
-    for pm, m in zip(params, metrics):
-        nf, it = pm[htf.numFeatures], pm[lr.maxIter]
-        key = (-m, nf, it)
-        if best is None or key < best[0]:
-            best = (key, nf, it, m)
-    _, nf, it, m = best
+    words = SQLTransformer(statement=WORDS_SQL).transform(train.withColumn("fold", fold.cast("int")))
+    words = StopWordsRemover(inputCol="words", outputCol="filtered_words").transform(words)
+    results = []
+    for nf in sorted(grid["num_features"]):
+        tf = HashingTF(inputCol="filtered_words", outputCol="tf", numFeatures=nf).transform(words)
+        tf = tf.select("label", "fold", "tf").persist()
+        scores = {it: [] for it in grid["max_iter"]}
+        for f in range(folds):
+            fit_part = tf.filter(F.col("fold") != f)
+            held = tf.filter(F.col("fold") == f)
+            idf = IDF(inputCol="tf", outputCol="features", minDocFreq=5).fit(fit_part)
+            fit_x = idf.transform(fit_part).persist()
+            held_x = idf.transform(held).persist()
+            for it in sorted(grid["max_iter"]):
+                lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=it,
+                                        regParam=reg_param, elasticNetParam=elastic_net)
+                scored = lr.fit(fit_x).transform(held_x).select(
+                    "label", F.coalesce(F.get(vector_to_array("probability"), 1), F.lit(0.0)).alias("p"))
+                auc = exact_auc(scored, "label", "p").first()["auc"]
+                scores[it].append(0.5 if auc is None else auc)
+            fit_x.unpersist()
+            held_x.unpersist()
+        tf.unpersist()
+        for it, values in scores.items():
+            results.append((-(sum(values) / len(values)), nf, it))
+    best = min(results)
+    cv_auc, nf, it = -best[0], best[1], best[2]
     refit = text_pipeline(num_features=nf, max_iter=it, reg_param=reg_param,
                           elastic_net=elastic_net).fit(train)
-    return nf, it, m, refit
+    return nf, it, cv_auc, refit

@@ -18,7 +18,7 @@ def _history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.change_history(
         read_table(spark, tables_dir, "change_records"),
         read_table(spark, tables_dir, "change_incident_counts"),
-    )
+    ).persist()
 
 
 def history_model(spark: SparkSession, tables_dir: str) -> bayes.BayesModel:

@@ -204,7 +204,7 @@ def tune_text_classifier(spark: SparkSession, tables_dir: str, model_dir: str |
             return (service, int(nf), int(it), float(auc))
         return task
 
-    results = text_models.run_parallel([tune(s) for s in both], workers=2)
+    results = text_models.run_parallel([tune(s) for s in both], workers=8)
     return spark.createDataFrame(results, "service string, num_features int, max_iter int, cv_auc double")
 
 

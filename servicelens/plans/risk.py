@@ -106,9 +106,18 @@ def _impact(spark: SparkSession, tables_dir: str, endpoint: str, k: int) -> Data
     return out.select("request_seq", "risk", F.coalesce("related", empty).alias("related"))
 
 
-def estimate_change_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Risk and the five most similar past changes of every impact request."""
-    return _impact(spark, tables_dir, "test", 5)
+def estimate_change_impact(spark: SparkSession, tables_dir: str, output_dir: str | None = None
+                           ) -> DataFrame:
+    """Risk and the five most similar past changes of every impact request.
+
+    The answers are also written as one JSON document per request.
+    """
+    from servicelens.session import scratch_path
+    from servicelens.sources.sinks import write_results_json
+
+    answers = _impact(spark, tables_dir, "test", 5).persist()
+    write_results_json(answers, output_dir or scratch_path(spark, "impact-answers"))
+    return answers
 
 
 def rescore_with_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -180,7 +189,7 @@ def suggest_change_attributes(spark: SparkSession, tables_dir: str) -> DataFrame
                 F.lit(None).cast("string").alias("risk"),
                 F.col("`model`").alias("gl"),
                 F.col("`affected.item`").alias("logical_name"))
-    )
+    ).persist()
     scored = risk.change_risk(models, enriched)
     near = similarity.nearest_changes(enriched, hist, k=3, exclude_self=False)
     related = similarity.related_array(near)

@@ -18,11 +18,17 @@ RECOMMENDED_CONF = {
 
 
 def build_session(app_name: str = "servicelens", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
-    """Create or reuse a session with the settings the jobs rely on (UTC, AQE, Arrow)."""
+                  shuffle_partitions: int | None = None,
+                  driver_memory: str | None = None) -> SparkSession:
+    """Create or reuse a session with the settings the jobs rely on (UTC, AQE, Arrow).
+
+    ``driver_memory`` matters in local mode, where the driver runs every task.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     if shuffle_partitions:

@@ -12,7 +12,8 @@ def data_root() -> Path:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("servicelens-tests", master="local[4]", shuffle_partitions=4)
+    session = build_session("servicelens-tests", master="local[4]", shuffle_partitions=4,
+                            driver_memory="8g")
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
