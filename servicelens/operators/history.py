@@ -107,32 +107,31 @@ def incidents_near_change(change_records: DataFrame, incidents: DataFrame, days:
         .select("change_number", F.col("logical_name").alias("ci"),
                 F.to_date("latest_impl_end").alias("end_day"))
     )
-    opened = (
+    # One row per (CI, incident) with its distinct open days: a small set,
+    # and the hot CI spreads over many incidents, hence over many tasks.
+    per_incident = (
         incidents.filter(F.col("logical_name").isNotNull() & F.col("open_time").isNotNull())
-        .select("incident_id", F.col("logical_name").alias("ci"),
-                F.to_date("open_time").alias("open_day"))
-        .distinct()
+        .groupBy(F.col("logical_name").alias("ci"), "incident_id")
+        .agg(F.array_distinct(F.collect_list(F.to_date("open_time"))).alias("days"))
     )
-    days_per_incident = opened.groupBy("ci", "incident_id").agg(
-        F.count("*").alias("open_days")
-    )
-    tagged = opened.join(days_per_incident, ["ci", "incident_id"])
     sign = 1 if direction == "before" else -1
-    reach = F.transform(F.sequence(F.lit(0), F.lit(days)),
-                        lambda k: F.date_add("open_day", k * sign))
+
+    def reach(day):
+        return F.transform(F.sequence(F.lit(0), F.lit(days)), lambda k: F.date_add(day, k * sign))
 
     daily = (
-        tagged.filter(F.col("open_days") == 1)
-        .groupBy("ci", "open_day").agg(F.count("*").alias("n"))
-        .select("ci", "n", F.explode(reach).alias("end_day"))
+        per_incident.filter(F.size("days") == 1)
+        .groupBy("ci", F.col("days")[0].alias("open_day")).agg(F.count("*").alias("n"))
+        .select("ci", "n", F.explode(reach(F.col("open_day"))).alias("end_day"))
     )
     from_daily = (
         changes.join(daily, ["ci", "end_day"])
         .groupBy("change_number").agg(F.sum("n").alias("n"))
     )
     several = (
-        tagged.filter(F.col("open_days") > 1)
-        .select("ci", "incident_id", F.explode(reach).alias("end_day"))
+        per_incident.filter(F.size("days") > 1)
+        .select("ci", "incident_id", F.explode("days").alias("open_day"))
+        .select("ci", "incident_id", F.explode(reach(F.col("open_day"))).alias("end_day"))
     )
     from_several = (
         changes.join(several, ["ci", "end_day"])
