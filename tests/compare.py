@@ -33,7 +33,7 @@ def norm(v, places: int = 6):
     if isinstance(v, (list, tuple)):
         return tuple(norm(x, places) for x in v)
     if isinstance(v, dict):
-        return tuple((k, norm(x, places)) for k, x in v.items())
+        return tuple(norm(x, places) for x in v.values())
     if hasattr(v, "asDict"):
         return tuple(norm(x, places) for x in v.asDict(recursive=True).values())
     if isinstance(v, dt.datetime):
