@@ -38,6 +38,18 @@ def text_pipeline(num_features: int = 1000, max_iter: int = 50, reg_param: float
     ])
 
 
+def sized_for_fit(df: DataFrame, rows_per_partition: int = 200_000) -> DataFrame:
+    """The rows cached in about one partition per ``rows_per_partition`` rows.
+
+    Every optimiser iteration is a Spark job over the training rows, so on
+    small inputs (per-service training sets are capped) the task count per
+    iteration, not the data, sets the cost; large inputs keep many partitions.
+    """
+    n = df.count()
+    parts = max(1, -(-n // rows_per_partition))
+    return df.coalesce(parts).persist() if parts < df.rdd.getNumPartitions() else df.persist()
+
+
 def positive_probability(col: str = "probability") -> F.Column:
     """Element 1 (the positive class) of a probability vector; 0 for a one-class model."""
     return F.coalesce(F.get(vector_to_array(F.col(col)), 1), F.lit(0.0))
@@ -84,19 +96,20 @@ def cross_validate(train: DataFrame, grid: dict, folds: int = 2, seed: int = 123
     from servicelens.operators.metrics import area_under_roc as exact_auc
 
     fold = F.floor(uniform_draw(seed, "fold", row_key(["incident_id", "text", "label"])) * folds)
+    train = sized_for_fit(train)
     words = SQLTransformer(statement=WORDS_SQL).transform(train.withColumn("fold", fold.cast("int")))
     words = StopWordsRemover(inputCol="words", outputCol="filtered_words").transform(words)
     results = []
     for nf in sorted(grid["num_features"]):
         tf = HashingTF(inputCol="filtered_words", outputCol="tf", numFeatures=nf).transform(words)
-        tf = tf.select("label", "fold", "tf").persist()
+        tf = sized_for_fit(tf.select("label", "fold", "tf"))
         scores = {it: [] for it in grid["max_iter"]}
         for f in range(folds):
             fit_part = tf.filter(F.col("fold") != f)
             held = tf.filter(F.col("fold") == f)
             idf = IDF(inputCol="tf", outputCol="features", minDocFreq=5).fit(fit_part)
-            fit_x = idf.transform(fit_part).persist()
-            held_x = idf.transform(held).persist()
+            fit_x = sized_for_fit(idf.transform(fit_part))
+            held_x = sized_for_fit(idf.transform(held))
             for it in sorted(grid["max_iter"]):
                 lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=it,
                                         regParam=reg_param, elasticNetParam=elastic_net)

@@ -51,7 +51,7 @@ def point_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _text_report(spark: SparkSession, rows: DataFrame, ratio: float, seed: int,
                  max_iter: int, with_confusion: bool) -> DataFrame:
     rows = random_split(rows, F.col("line_no").cast("string"), ratio, seed).persist()
-    train = rows.filter(F.col("side") == "train")
+    train = text_models.sized_for_fit(rows.filter(F.col("side") == "train"))
     test = rows.filter(F.col("side") == "test")
     model = text_models.text_pipeline(max_iter=max_iter, min_doc_freq=0).fit(train)
     scored = text_models.score(model, test, ["line_no", "label"]).persist()

@@ -105,8 +105,10 @@ def train_sla_models(spark: SparkSession, tables_dir: str, model_dir: str | None
 
     def fit(service: str):
         def task():
-            train = rows.filter((F.col("service") == service) & (F.col("split") == "train"))
+            train = text_models.sized_for_fit(
+                rows.filter((F.col("service") == service) & (F.col("split") == "train")))
             model = text_models.text_pipeline().fit(train)
+            train.unpersist()
             model.write().overwrite().save(text_models.service_path(model_dir, service))
             return service
         return task

@@ -269,8 +269,10 @@ def fit_blend_weights(spark: SparkSession, tables_dir: str, with_features: bool
             "change_number", F.col("confidence").alias("features_conf"))
         rows = rows.join(f, "change_number")
         cols.append("features_conf")
-    data = VectorAssembler(inputCols=cols, outputCol="x").transform(
-        rows.withColumn("label", F.col("result").cast("double"))).persist()
+    from servicelens.operators.text_models import sized_for_fit
+
+    data = sized_for_fit(VectorAssembler(inputCols=cols, outputCol="x").transform(
+        rows.withColumn("label", F.col("result").cast("double"))))
     n = data.count()
     svm = LinearSVC(featuresCol="x", labelCol="label", regParam=1.0 / (c * max(n, 1)),
                     standardization=False, maxIter=100, tol=1e-6)
