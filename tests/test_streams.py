@@ -44,3 +44,28 @@ def test_bayes_stream_keeps_latest_examples(spark, small_dir):
     assert sorted(got.collect()) == sorted(want.collect())
     replay = streams.stream_bayes_learn(spark, small_dir, capacity=50, source_path=f"{src}/*", work_dir=work)
     assert sorted(replay.collect()) == sorted(want.collect())
+
+
+def test_request_stream_answers_once_and_matches_batch(spark, small_dir):
+    import json
+
+    from servicelens.plans import changes, risk
+
+    work = tempfile.mkdtemp(prefix="serve-")
+    src = tempfile.mkdtemp(prefix="serve-src-")
+    _split_into_files(spark, small_dir, "api_requests", ["request_seq"], 2, src)
+    got = streams.serve_requests_stream(spark, small_dir, source_path=f"{src}/*", work_dir=work)
+    total = read_table(spark, small_dir, "api_requests").count()
+    assert got.count() == total
+    assert got.select("request_seq").distinct().count() == total
+    statuses = {r.status: r["count"] for r in got.groupBy("status").count().collect()}
+    assert statuses.get("ok", 0) == changes.parsed_api_requests(spark, small_dir).count()
+    assert statuses.get("rejected", 0) == changes.api_request_quarantine(spark, small_dir).count()
+    batch = {r.request_seq: r for r in risk.estimate_change_impact(spark, small_dir).collect()}
+    for row in got.filter(F.col("endpoint") == "test").collect():
+        answer = json.loads(row.result)
+        want = batch[row.request_seq]
+        assert abs(answer["risk"] - want.risk) < 1e-9
+        assert [e["change_number"] for e in answer["related"]] == [e.change_number for e in want.related]
+    again = streams.serve_requests_stream(spark, small_dir, source_path=f"{src}/*", work_dir=work)
+    assert again.count() == total
