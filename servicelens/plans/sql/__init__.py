@@ -15,7 +15,7 @@ _REF = re.compile(r"@([a-z_]+)@")
 
 
 def load(name: str, folder: Path = FOLDER) -> str:
-    """The statement ``name`` with every reference inlined."""
+    """The statement ``name`` with every ``@other@`` placeholder inlined."""
     text = (folder / f"{name}.sql").read_text()
     text = "\n".join(line for line in text.splitlines() if not line.startswith("--"))
     return _REF.sub(lambda m: load(m.group(1), folder), text)
