@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 MAX_CLASSES = 10_000
 
 
-@dataclass(frozen=True)
+@dataclass
 class BayesModel:
     """Count tables of a fitted model; ``examples`` keeps (id, label, features) when known."""
 
@@ -31,6 +31,16 @@ class BayesModel:
     class_counts: DataFrame
     label: str = "result"
     examples: DataFrame | None = None
+    _sizes: dict | None = None
+
+    def class_sizes(self) -> dict:
+        """Examples per class, collected once (the label domain is small)."""
+        if self._sizes is None:
+            rows = self.class_counts.limit(MAX_CLASSES + 1).collect()
+            if len(rows) > MAX_CLASSES:
+                raise ValueError("too many classes for a count model")
+            self._sizes = {r[self.label]: r["n_class"] for r in rows}
+        return self._sizes
 
     def table(self) -> DataFrame:
         """One row per (label, feature) with n and the class's example count."""
@@ -39,11 +49,8 @@ class BayesModel:
         )
 
     def classes(self) -> list:
-        """The label values with examples, greatest first (bounded by the label domain)."""
-        rows = self.class_counts.select(self.label).limit(MAX_CLASSES + 1).collect()
-        if len(rows) > MAX_CLASSES:
-            raise ValueError("too many classes for a count model")
-        return sorted((r[0] for r in rows), reverse=True)
+        """The label values with examples, greatest first."""
+        return sorted(self.class_sizes(), reverse=True)
 
     def persist(self) -> "BayesModel":
         return BayesModel(self.feature_counts.persist(), self.class_counts.persist(),
@@ -78,8 +85,7 @@ def _wide_counts(model: BayesModel, classes: list) -> DataFrame:
 
 
 def _class_sizes(model: BayesModel, classes: list) -> dict:
-    rows = model.class_counts.collect()
-    return {r[model.label]: r["n_class"] for r in rows if r[model.label] in classes}
+    return {c: n for c, n in model.class_sizes().items() if c in classes}
 
 
 def smoothed_weight(t: Column, likelihood: Column, weight: float = 1.0,

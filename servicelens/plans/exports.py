@@ -63,10 +63,14 @@ def _text_report(spark: SparkSession, rows: DataFrame, ratio: float, seed: int,
     counts_row = counts.first().asDict()
     auc_rows = auc.collect()
     counts_row["auc"] = auc_rows[0]["auc"] if auc_rows else None
+    names = ["rows_valid", "train_rows", "test_rows", "test_positive", "auc"]
+    schema = ("rows_valid long, train_rows long, test_rows long, test_positive long, auc double")
     if with_confusion:
         m = metrics.binary_metrics(scored, "label", "prediction").first().asDict()
         counts_row.update({k: m[k] for k in ("accuracy", "precision", "recall")})
-    return spark.createDataFrame([counts_row])
+        names += ["accuracy", "precision", "recall"]
+        schema += ", accuracy double, precision double, recall double"
+    return spark.createDataFrame([tuple(counts_row[n] for n in names)], schema)
 
 
 def train_sla_from_change_export(spark: SparkSession, tables_dir: str, ratio: float = 0.8,

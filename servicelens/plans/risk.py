@@ -275,7 +275,7 @@ def fit_blend_weights(spark: SparkSession, tables_dir: str, with_features: bool
         rows.withColumn("label", F.col("result").cast("double"))))
     n = data.count()
     svm = LinearSVC(featuresCol="x", labelCol="label", regParam=1.0 / (c * max(n, 1)),
-                    standardization=False, maxIter=100, tol=1e-6)
+                    standardization=False, maxIter=100, tol=1e-4)
     model = svm.fit(data)
     w = model.coefficients.toArray().tolist()
     out = [(w[0], w[1], w[2] if with_features else None, float(model.intercept))]
