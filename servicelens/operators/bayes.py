@@ -94,18 +94,26 @@ def smoothed_weight(t: Column, likelihood: Column, weight: float = 1.0,
     return (F.lit(weight * assumed) + t * likelihood) / (F.lit(weight) + t)
 
 
-def bayes_weights(model: BayesModel, weight: float = 1.0, assumed: float = 0.5) -> DataFrame:
+def count_likelihood(n_feature_class: Column, n_class: Column) -> Column:
+    """The default likelihood n(f, c) / n(c)."""
+    return n_feature_class / n_class
+
+
+def bayes_weights(model: BayesModel, weight: float = 1.0, assumed: float = 0.5,
+                  likelihood_of=count_likelihood) -> DataFrame:
     """Likelihood and smoothed weight of every seen token under every class with examples.
 
     Pairs whose count is 0 are included.  The per-token pivot yields one row
     per token with all class counts, so no token-by-class product is joined.
+    ``likelihood_of(n_feature_class, n_class)`` returns the likelihood Column
+    and may be replaced.
     """
     classes = model.classes()
     sizes = _class_sizes(model, classes)
     wide = _wide_counts(model, classes)
     rows = []
     for i, c in enumerate(classes):
-        likelihood = F.col(f"n_{i}") / F.lit(float(sizes[c]))
+        likelihood = likelihood_of(F.col(f"n_{i}"), F.lit(float(sizes[c])))
         rows.append(F.struct(
             F.lit(c).alias(model.label),
             likelihood.alias("likelihood"),

@@ -48,6 +48,12 @@ def words(text_col: str = "text") -> F.Column:
     return F.transform(F.filter(pieces, lambda w: F.length(w) > 0), lambda w: F.lower(w))
 
 
+def whitespace_words(text_col: str = "text") -> F.Column:
+    """Lower-cased text split at white space (the plain tokenizer); NULL text has no words."""
+    pieces = F.split(F.lower(F.coalesce(F.col(text_col), F.lit(""))), r"\s")
+    return F.filter(pieces, lambda w: F.length(w) > 0)
+
+
 def idf_weights(docs: DataFrame, text_col: str = "text", min_doc_freq: int = 5) -> DataFrame:
     """Document frequency and inverse document frequency of every word.
 
