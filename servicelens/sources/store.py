@@ -49,13 +49,18 @@ def latest_versions(rows: DataFrame, key: str = "incident_id",
     return ranked.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r", "_h")
 
 
-def _replace(spark: SparkSession, merged: DataFrame, path: str, partition_by: str | None) -> None:
-    """Cut lineage through the checkpoint folder, then overwrite (touched partitions only)."""
+def _replace(spark: SparkSession, merged: DataFrame, path: str, partition_by: str | None,
+             mode: str = "dynamic") -> None:
+    """Cut lineage through the checkpoint folder, then overwrite.
+
+    ``dynamic`` replaces only the partitions present in ``merged``; ``static``
+    replaces the whole table.
+    """
     checkpoint_root(spark)
     frozen = merged.checkpoint(eager=True)
     writer = frozen.write.mode("overwrite")
     if partition_by:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)
 
@@ -66,19 +71,28 @@ def upsert_tickets(spark: SparkSession, batch: DataFrame, path: str) -> None:
     Only the partitions holding a batch's incidents are read and rewritten.
     A ticket whose service changed is removed from its old partition because
     the touched-partition set includes the partitions of its stored version.
+    If that leaves a touched partition without rows, the whole table is
+    rewritten once, since a partition overwrite cannot write an empty
+    partition.
     """
     spark.conf.set("spark.sql.sources.partitionColumnTypeInference.enabled", "false")
     batch = batch.select(*TICKET_COLUMNS)
-    if _exists(spark, path):
-        stored = read_store(spark, path).select(*TICKET_COLUMNS)
-        ids = batch.select("incident_id").distinct()
-        hit_parts = stored.join(ids, "incident_id", "left_semi").select("affected_item")
-        touched = batch.select("affected_item").unionByName(hit_parts).distinct()
-        current = stored.join(touched, "affected_item", "left_semi")
-        merged = latest_versions(current.unionByName(batch))
+    if not _exists(spark, path):
+        _replace(spark, latest_versions(batch), path, "affected_item")
+        return
+    stored = read_store(spark, path).select(*TICKET_COLUMNS)
+    ids = batch.select("incident_id").distinct()
+    hit_parts = stored.join(ids, "incident_id", "left_semi").select("affected_item")
+    touched = batch.select("affected_item").unionByName(hit_parts).distinct()
+    current = stored.join(touched, "affected_item", "left_semi")
+    checkpoint_root(spark)
+    merged = latest_versions(current.unionByName(batch)).checkpoint(eager=True)
+    emptied = touched.join(merged.select("affected_item").distinct(), "affected_item", "left_anti")
+    if emptied.limit(1).count() == 0:
+        _replace(spark, merged, path, "affected_item")
     else:
-        merged = latest_versions(batch)
-    _replace(spark, merged, path, "affected_item")
+        untouched = stored.join(touched, "affected_item", "left_anti")
+        _replace(spark, untouched.unionByName(merged), path, "affected_item", mode="static")
 
 
 def upsert_counts(spark: SparkSession, batch: DataFrame, path: str) -> None:

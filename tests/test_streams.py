@@ -1,5 +1,6 @@
 """Streams equal batch results and survive restarts without double counting."""
 
+import datetime
 import tempfile
 
 from pyspark.sql import Window
@@ -69,3 +70,23 @@ def test_request_stream_answers_once_and_matches_batch(spark, small_dir):
         assert [e["change_number"] for e in answer["related"]] == [e.change_number for e in want.related]
     again = streams.serve_requests_stream(spark, small_dir, source_path=f"{src}/*", work_dir=work)
     assert again.count() == total
+
+
+def test_store_moves_a_ticket_out_of_an_emptied_partition(spark):
+    from servicelens.sources import store
+
+    # Made-up tickets: IM2 is the only ticket of 'old svc' and later moves to 'new svc'.
+    cols = store.TICKET_COLUMNS
+    base = {c: None for c in cols}
+
+    def ticket(i, svc, minute):
+        row = dict(base, incident_id=i, affected_item=svc)
+        row["open_time"] = row["received_at"] = datetime.datetime(2025, 1, 1, 0, minute)
+        return tuple(row[c] for c in cols)
+
+    types = ", ".join(f"{c} {'timestamp' if c in ('open_time', 'received_at') else 'string'}" for c in cols)
+    path = tempfile.mkdtemp(prefix="store-") + "/t"
+    store.upsert_tickets(spark, spark.createDataFrame([ticket("IM1", "new svc", 1), ticket("IM2", "old svc", 1)], types), path)
+    store.upsert_tickets(spark, spark.createDataFrame([ticket("IM2", "new svc", 5)], types), path)
+    rows = store.read_store(spark, path).select("incident_id", "affected_item").collect()
+    assert sorted(map(tuple, rows)) == [("IM1", "new svc"), ("IM2", "new svc")]
