@@ -89,7 +89,7 @@ def gram_counts(texts: DataFrame, id_col: str, text_col: str, order: int) -> Dat
 
 
 def char_lm_fit(texts: DataFrame, labels: DataFrame, id_col: str, text_col: str,
-                order: int) -> CharLanguageModel:
+                order: int, tasks: list[str] | None = None) -> CharLanguageModel:
     """Fit the tasks in ``labels`` (id, task, class) that share one text per id.
 
     The n-grams of each text are counted once and then fanned out to every
@@ -102,7 +102,8 @@ def char_lm_fit(texts: DataFrame, labels: DataFrame, id_col: str, text_col: str,
         .groupBy("task", "class", "context", "symbol").agg(F.sum("m").alias("n"))
     )
     examples = labels.groupBy("task", "class").agg(F.count("*").alias("examples"))
-    tasks = [r["task"] for r in labels.select("task").distinct().collect()]
+    if tasks is None:
+        tasks = [r["task"] for r in labels.select("task").distinct().collect()]
     return CharLanguageModel(counts, examples, {t: order for t in tasks})
 
 

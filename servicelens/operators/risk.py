@@ -2,9 +2,9 @@
 
 ``fit_risk_models`` fits, from one change history, the Bayes attribute
 model, the binary character-bigram model over cleaned descriptions
-(``risk``), the binary character-unigram model over joined attribute tokens
-(``features``) and one character-bigram suggester per suggestible
-attribute.  The scoring functions take request tables and return one row
+(``risk``) and, on request, one character-bigram suggester per suggestible
+attribute and the binary character-unigram model over joined attribute
+tokens (``features``).  The scoring functions take request tables and return one row
 per request (or per request, attribute and rank).
 """
 
@@ -35,11 +35,14 @@ class RiskModels:
         return RiskModels(self.bayes.persist(), self.language.persist())
 
 
-def fit_risk_models(history: DataFrame, suggesters: bool = True) -> RiskModels:
-    """Fit every change-risk model from the change history.
+def fit_risk_models(history: DataFrame, suggesters: bool = True,
+                    feature_text: bool = False) -> RiskModels:
+    """Fit the change-risk models from the change history.
 
-    The description bigrams are counted once per change and shared by the
-    risk model and the five suggesters.
+    Always the Bayes model and the description bigram model; with
+    ``suggesters`` the five attribute suggesters, whose bigrams are counted
+    once per change together with the risk model's; with ``feature_text``
+    the unigram model over joined attribute tokens.
     """
     texts = history.select("change_number", clean_text("description").alias("text"))
     labels = history.select(
@@ -51,13 +54,17 @@ def fit_risk_models(history: DataFrame, suggesters: bool = True) -> RiskModels:
             attribute_values(history).select(
                 "change_number", F.col("attribute").alias("task"), F.col("value").alias("class"))
         )
-    bigram = char_lm.char_lm_fit(texts, labels, "change_number", "text", 2)
+    bigram = char_lm.char_lm_fit(texts, labels, "change_number", "text", 2,
+                                 [RISK_TASK] + (SUGGESTER_TASKS if suggesters else []))
+    if not feature_text:
+        return RiskModels(bayes.bayes_fit(history, id_col="change_number"), bigram)
     feature_texts = history.select("change_number", features_to_text("features").alias("text"))
     feature_labels = history.select(
         "change_number", F.lit(FEATURES_TASK).alias("task"),
         F.when(F.col("result"), F.lit("true")).otherwise(F.lit("false")).alias("class"),
     )
-    unigram = char_lm.char_lm_fit(feature_texts, feature_labels, "change_number", "text", 1)
+    unigram = char_lm.char_lm_fit(feature_texts, feature_labels, "change_number", "text", 1,
+                                  [FEATURES_TASK])
     return RiskModels(bayes.bayes_fit(history, id_col="change_number"),
                       char_lm.union_models(bigram, unigram))
 

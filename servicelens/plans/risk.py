@@ -35,15 +35,16 @@ def requests_of(spark: SparkSession, tables_dir: str, endpoint: str) -> DataFram
     return with_request_features(parsed.filter(F.col("endpoint") == endpoint))
 
 
-def fitted_models(spark: SparkSession, tables_dir: str, suggesters: bool = True) -> risk.RiskModels:
-    return risk.fit_risk_models(history_table(spark, tables_dir), suggesters).persist()
+def fitted_models(spark: SparkSession, tables_dir: str, suggesters: bool = True,
+                  feature_text: bool = False) -> risk.RiskModels:
+    return risk.fit_risk_models(history_table(spark, tables_dir), suggesters, feature_text).persist()
 
 
 # -- model tables -------------------------------------------------------------
 
 def char_lm_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts of all seven character language models of the change history."""
-    return fitted_models(spark, tables_dir).language.table()
+    return fitted_models(spark, tables_dir, feature_text=True).language.table()
 
 
 def train_risk_models(spark: SparkSession, tables_dir: str, model_dir: str | None = None
@@ -52,7 +53,7 @@ def train_risk_models(spark: SparkSession, tables_dir: str, model_dir: str | Non
     from servicelens.session import scratch_path
     from servicelens.sources.models import save_risk_models
 
-    models = fitted_models(spark, tables_dir)
+    models = fitted_models(spark, tables_dir, feature_text=True)
     path = model_dir or scratch_path(spark, "risk-models")
     save_risk_models(models, path)
     lm = spark.read.parquet(f"{path}/language_examples").groupBy("task").agg(
@@ -83,7 +84,7 @@ def description_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feature_text_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Signed confidence of the attribute-token model for every impact request."""
-    models = fitted_models(spark, tables_dir, suggesters=False)
+    models = fitted_models(spark, tables_dir, suggesters=False, feature_text=True)
     return risk.feature_text_confidence(models, requests_of(spark, tables_dir, "test"), "request_seq")
 
 
@@ -259,7 +260,7 @@ def fit_blend_weights(spark: SparkSession, tables_dir: str, with_features: bool
     with regParam = 1 / (C n), on unscaled features.
     """
     hist = history_table(spark, tables_dir)
-    models = risk.fit_risk_models(hist, suggesters=False).persist()
+    models = risk.fit_risk_models(hist, suggesters=False, feature_text=with_features).persist()
     scored = risk.change_risk(models, hist, id_col="change_number")
     rows = scored.drop("prediction").join(hist.select("change_number", "result", "features"),
                                           "change_number")
