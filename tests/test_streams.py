@@ -90,3 +90,22 @@ def test_store_moves_a_ticket_out_of_an_emptied_partition(spark):
     store.upsert_tickets(spark, spark.createDataFrame([ticket("IM2", "new svc", 5)], types), path)
     rows = store.read_store(spark, path).select("incident_id", "affected_item").collect()
     assert sorted(map(tuple, rows)) == [("IM1", "new svc"), ("IM2", "new svc")]
+
+
+def test_incident_stream_equals_batch_scoring(spark, small_dir):
+    from servicelens.plans import incidents
+
+    models = tempfile.mkdtemp(prefix="sla-models-")
+    incidents.train_sla_models(spark, small_dir, models)
+    want = incidents.score_sla_breach(spark, small_dir, model_dir=models,
+                                      output_dir=tempfile.mkdtemp(prefix="sla-csv-"))
+    src = tempfile.mkdtemp(prefix="score-src-")
+    _split_into_files(spark, small_dir, "incident_tickets", ["received_at"], 3, src)
+    work = tempfile.mkdtemp(prefix="score-")
+    got = streams.stream_score_incidents(spark, small_dir, model_dir=models,
+                                         source_path=f"{src}/*", work_dir=work)
+    cols = ["incident_id", "service", "label", "prediction"]
+    assert sorted(got.select(cols).collect()) == sorted(want.select(cols).collect())
+    again = streams.stream_score_incidents(spark, small_dir, model_dir=models,
+                                           source_path=f"{src}/*", work_dir=work)
+    assert again.count() == want.count()
