@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from servicelens.functions import uniform_draw
-from servicelens.operators import bayes, char_lm, metrics, risk, similarity
+from servicelens.operators import char_lm, metrics, risk, similarity
 from servicelens.operators.history import (
     SUGGESTED_ATTRIBUTES, attribute_values, change_history, eligible_changes,
 )

@@ -2,7 +2,6 @@
 
 import tempfile
 
-from pyspark.sql import functions as F
 
 from servicelens.operators import risk, text_models
 from servicelens.operators.history import change_history
