@@ -44,7 +44,7 @@ def latest_versions(rows: DataFrame, key: str = "incident_id",
     The tie-break depends only on row content, so the result is the same
     whatever order or batching the rows arrived in.
     """
-    ranked = rows.withColumn("_h", F.xxhash64(row_key(rows.columns)))
+    ranked = rows.withColumn("_h", F.xxhash64(row_key(sorted(rows.columns))))
     w = Window.partitionBy(key).orderBy(F.desc(version), F.desc("_h"))
     return ranked.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r", "_h")
 
@@ -84,7 +84,7 @@ def upsert_tickets(spark: SparkSession, batch: DataFrame, path: str) -> None:
     ids = batch.select("incident_id").distinct()
     hit_parts = stored.join(ids, "incident_id", "left_semi").select("affected_item")
     touched = batch.select("affected_item").unionByName(hit_parts).distinct()
-    current = stored.join(touched, "affected_item", "left_semi")
+    current = stored.join(touched, "affected_item", "left_semi").select(*TICKET_COLUMNS)
     checkpoint_root(spark)
     merged = latest_versions(current.unionByName(batch)).checkpoint(eager=True)
     emptied = touched.join(merged.select("affected_item").distinct(), "affected_item", "left_anti")

@@ -109,3 +109,29 @@ def test_incident_stream_equals_batch_scoring(spark, small_dir):
     again = streams.stream_score_incidents(spark, small_dir, model_dir=models,
                                            source_path=f"{src}/*", work_dir=work)
     assert again.count() == want.count()
+
+
+def test_keyed_tables_are_idempotent_and_order_free(spark, odd_dir):
+    from servicelens.sources import store
+
+    tickets = read_table(spark, odd_dir, "incident_tickets")
+    one = tempfile.mkdtemp(prefix="tickets-one-") + "/t"
+    store.upsert_tickets(spark, tickets, one)
+    store.upsert_tickets(spark, tickets, one)
+    batched = tempfile.mkdtemp(prefix="tickets-batched-") + "/t"
+    late_first = tickets.filter(F.col("received_at") >= "2025-07-01")
+    store.upsert_tickets(spark, late_first, batched)
+    store.upsert_tickets(spark, tickets.filter(F.col("received_at") < "2025-07-01"), batched)
+    cols = store.TICKET_COLUMNS
+    a = store.read_store(spark, one).select(cols).collect()
+    b = store.read_store(spark, batched).select(cols).collect()
+    assert sorted(map(tuple, a), key=str) == sorted(map(tuple, b), key=str)
+
+    counts = read_table(spark, odd_dir, "change_incident_counts")
+    path = tempfile.mkdtemp(prefix="counts-") + "/c"
+    store.upsert_counts(spark, counts.filter(F.col("change_id") > "CHG0000001"), path)
+    store.upsert_counts(spark, counts, path)
+    store.upsert_counts(spark, counts, path)
+    want = exports.merge_incident_counts(spark, odd_dir).collect()
+    got = store.read_store(spark, path).select("change_id", "amount").collect()
+    assert sorted(got) == sorted(want)
