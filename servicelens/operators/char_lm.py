@@ -137,6 +137,13 @@ def _symbol_code(s: pd.Series) -> np.ndarray:
     return np.array([ord(x) for x in s], dtype=np.int64)
 
 
+def _dense_counts(rows: np.ndarray, cols: np.ndarray, weights: np.ndarray, n_rows: int,
+                  n_cols: int) -> np.ndarray:
+    """Sum of ``weights`` per (row, col) as a dense matrix."""
+    flat = np.bincount(rows * n_cols + cols, weights=weights, minlength=n_rows * n_cols)
+    return flat.reshape(n_rows, n_cols)
+
+
 def score_block(texts: pd.DataFrame, model: pd.DataFrame, order: int, keep: int | None
                 ) -> pd.DataFrame:
     """Log joints of a block of texts against a block of classes of one task.
@@ -167,8 +174,7 @@ def score_block(texts: pd.DataFrame, model: pd.DataFrame, order: int, keep: int
     keys, inverse = np.unique(all_keys, return_inverse=True)
     V = len(keys)
     rows = np.repeat(np.arange(len(per_text)), lengths)
-    M = np.zeros((len(per_text), V))
-    np.add.at(M, (rows, inverse), 1.0)
+    M = _dense_counts(rows, inverse, np.ones(len(inverse)), len(per_text), V)
 
     ctx = model["context"].to_numpy(dtype=object)
     is_top = np.array([len(c) == 0 for c in ctx])
@@ -180,10 +186,9 @@ def score_block(texts: pd.DataFrame, model: pd.DataFrame, order: int, keep: int
     xs, x_of_key = np.unique(key_sym, return_inverse=True)
     N0 = np.bincount(class_idx[is_top], weights=n[is_top], minlength=C)
     D0 = np.bincount(class_idx[is_top], minlength=C).astype(float)
-    cnt0 = np.zeros((C, len(xs)))
     top_pos = np.searchsorted(xs, sym[is_top])
     found = (top_pos < len(xs)) & (xs[np.minimum(top_pos, len(xs) - 1)] == sym[is_top])
-    np.add.at(cnt0, (class_idx[is_top][found], top_pos[found]), n[is_top][found])
+    cnt0 = _dense_counts(class_idx[is_top][found], top_pos[found], n[is_top][found], C, len(xs))
     with np.errstate(divide="ignore", invalid="ignore"):
         P0 = (cnt0 + (L * D0 * UNSEEN_SYMBOL)[:, None]) / (N0 + L * D0)[:, None]
     P0 = np.where((N0 > 0)[:, None], P0, UNSEEN_SYMBOL)
@@ -197,14 +202,12 @@ def score_block(texts: pd.DataFrame, model: pd.DataFrame, order: int, keep: int
         hs, h_of_key = np.unique(key_ctx, return_inverse=True)
         h_pos = np.searchsorted(hs, hcode)
         h_found = (h_pos < len(hs)) & (hs[np.minimum(h_pos, len(hs) - 1)] == hcode)
-        Nh = np.zeros((C, len(hs)))
-        Dh = np.zeros((C, len(hs)))
-        np.add.at(Nh, (class_idx[low][h_found], h_pos[h_found]), n[low][h_found])
-        np.add.at(Dh, (class_idx[low][h_found], h_pos[h_found]), 1.0)
-        cnt = np.zeros((C, V))
+        ci, hp = class_idx[low][h_found], h_pos[h_found]
+        Nh = _dense_counts(ci, hp, n[low][h_found], C, len(hs))
+        Dh = _dense_counts(ci, hp, np.ones(len(hp)), C, len(hs))
         k_pos = np.searchsorted(keys, mkeys)
         k_found = (k_pos < V) & (keys[np.minimum(k_pos, V - 1)] == mkeys)
-        np.add.at(cnt, (class_idx[low][k_found], k_pos[k_found]), n[low][k_found])
+        cnt = _dense_counts(class_idx[low][k_found], k_pos[k_found], n[low][k_found], C, V)
         Nk, Dk = Nh[:, h_of_key], Dh[:, h_of_key]
         with np.errstate(divide="ignore", invalid="ignore"):
             Ph = (cnt + L * Dk * P) / (Nk + L * Dk)
