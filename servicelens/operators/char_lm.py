@@ -144,13 +144,16 @@ def _dense_counts(rows: np.ndarray, cols: np.ndarray, weights: np.ndarray, n_row
     return flat.reshape(n_rows, n_cols)
 
 
-def score_block(texts: pd.DataFrame, model: pd.DataFrame, order: int, keep: int | None
-                ) -> pd.DataFrame:
+def score_block(texts: pd.DataFrame, model: pd.DataFrame, order: int, keep: int | None,
+                final: bool = False) -> pd.DataFrame:
     """Log joints of a block of texts against a block of classes of one task.
 
     ``model`` rows: class, context, symbol, n, examples, all_examples, n_classes.
     Returns the best ``keep`` classes of each text (all when None, with ties
-    at the cut kept) and the block's log-sum-exp per text.
+    at the cut kept) and the block's log-sum-exp per text.  With ``final``
+    the block holds every class of the task, so the posterior and the rank
+    (log joint at nine decimals descending, then class) are computed here
+    and exactly ``keep`` rows are returned.
     """
     empty = pd.DataFrame({"id": pd.Series(dtype="str"), "class": pd.Series(dtype="str"),
                           "log_joint": pd.Series(dtype="float64"),
@@ -220,6 +223,19 @@ def score_block(texts: pd.DataFrame, model: pd.DataFrame, order: int, keep: int
     lse = (top + np.log(np.exp(log_joint - top).sum(axis=1, keepdims=True)))[:, 0]
 
     ids = texts["id"].to_numpy()
+    if final:
+        order_idx = np.lexsort((np.broadcast_to(np.arange(C), log_joint.shape),
+                                -np.round(log_joint, 9)), axis=1)
+        take = C if keep is None else min(keep, C)
+        chosen = order_idx[:, :take]
+        rows_t = np.repeat(np.arange(len(ids)), take)
+        cols_c = chosen.reshape(-1)
+        lj = log_joint[rows_t, cols_c]
+        return pd.DataFrame({
+            "id": ids[rows_t], "class": classes[cols_c], "log_joint": lj,
+            "block_lse": np.exp(lj - lse[rows_t]),
+            "rank": np.tile(np.arange(1, take + 1), len(ids)),
+        })
     out_ids, out_cls, out_lj, out_lse = [], [], [], []
     for t in range(len(ids)):
         row = log_joint[t]
@@ -246,6 +262,7 @@ _SCORE_SCHEMA = T.StructType([
     T.StructField("class", T.StringType()),
     T.StructField("log_joint", T.DoubleType()),
     T.StructField("block_lse", T.DoubleType()),
+    T.StructField("rank", T.IntegerType()),
 ])
 
 
@@ -295,17 +312,25 @@ def char_lm_score(model: CharLanguageModel, texts: DataFrame, id_col: str, text_
         if left.empty or right.empty:
             return pd.DataFrame(columns=[f.name for f in _SCORE_SCHEMA.fields])
         task = left["task"].iloc[0]
-        out = score_block(left, right, orders[task], keep)
+        out = score_block(left, right, orders[task], keep, final=single_block)
+        if "rank" not in out:
+            out["rank"] = 0
         out.insert(0, "cb", int(left["cb"].iloc[0]))
         out.insert(0, "tb", int(left["tb"].iloc[0]))
         out.insert(0, "task", task)
         return out
 
+    single_block = cb_count == 1
     scored = (
         queries.groupBy("task", "tb", "cb")
         .cogroup(rows.groupBy("task", "tb", "cb"))
         .applyInPandas(run, _SCORE_SCHEMA)
     )
+    if single_block:
+        # Every class met every text in one block: rank and posterior are final.
+        return scored.select(
+            F.col("id").cast(id_type).alias(id_col), "task", "class", "log_joint",
+            F.col("block_lse").alias("probability"), "rank")
     blocks = scored.select("id", "task", "cb", "block_lse").dropDuplicates(["id", "task", "cb"])
     norm = (
         blocks.groupBy("id", "task")

@@ -54,3 +54,21 @@ def test_confidences_have_magnitude_at_least_half(spark, small_dir):
     for r in risk.score_change_risk(spark, small_dir).collect():
         assert 0.0 <= r.risk <= 1.0
         assert r.prediction == (r.bayes > 0)
+
+
+def test_block_count_does_not_change_scores(spark):
+    texts = spark.createDataFrame([("1", "abab"), ("2", "bbc"), ("3", "c a"), ("4", ""), ("5", "aa")],
+                                  "id string, text string")
+    labels = spark.createDataFrame([("1", "t", "x"), ("2", "t", "y"), ("3", "t", "z"), ("4", "t", "x"),
+                                    ("5", "t", "w")], "id string, task string, class string")
+    model = char_lm.char_lm_fit(texts, labels, "id", "text", 2)
+    queries = spark.createDataFrame([(i, t) for i, (t,) in enumerate(_random_texts(5, 30))],
+                                    "id long, text string")
+    one = char_lm.char_lm_score(model, queries, "id", "text", ["t"], keep=2)
+    many = char_lm.char_lm_score(model, queries, "id", "text", ["t"], keep=2, classes_per_block=1,
+                                 texts_per_block=7)
+    cols = ["id", "class", "rank"]
+    assert sorted(one.select(cols).collect()) == sorted(many.select(cols).collect())
+    a = {(r.id, r["class"]): r.probability for r in one.collect()}
+    for r in many.collect():
+        assert a[(r.id, r["class"])] == pytest.approx(r.probability)
