@@ -32,7 +32,8 @@ def history_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 def requests_of(spark: SparkSession, tables_dir: str, endpoint: str) -> DataFrame:
     """Accepted requests of one endpoint with their attribute tokens."""
     parsed = parse_requests(read_table(spark, tables_dir, "api_requests")).accepted
-    return with_request_features(parsed.filter(F.col("endpoint") == endpoint))
+    # Read by the Bayes scorer, the language model and the neighbour search.
+    return with_request_features(parsed.filter(F.col("endpoint") == endpoint)).persist()
 
 
 def fitted_models(spark: SparkSession, tables_dir: str, suggesters: bool = True,
