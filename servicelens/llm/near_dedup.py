@@ -1,8 +1,8 @@
 """Near-duplicate groups: MinHash bands propose links, full shingle sets confirm them.
 
 Texts with equal shingle sets form one class, so exact copies never meet in
-pairs.  Within a band bucket every class is compared with the smallest one
-only.  After the links so found are joined to components, pairs of a bucket
+pairs.  Within a band bucket every class is first compared with a central
+one only.  After the links so found are joined to components, classes of a bucket
 that lie in different components are compared as well, so no candidate that
 could still join two components is left out.
 """
@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
@@ -23,6 +23,8 @@ from servicelens.llm.components import components
 BANDS, ROWS = 32, 5
 #: Shingles that one block of the MinHash computation covers.
 BLOCK = 2048
+#: A shingle is rare if at most so many classes of the open buckets have it.
+RARE = 24
 
 _random = np.random.default_rng(20_240_229)
 _FACTORS = (_random.integers(0, 2**32, BANDS * ROWS, np.uint32) | np.uint32(1))[:, None]
@@ -86,9 +88,62 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, words_each: int, percent: int)
     """The pairs (a, b) whose full sets are similar enough."""
     ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "near-ids")
     sets = stored(_sets(join_sized(docs, ids, "id", max_rows=1_000_000), words_each), "near-sets")
-    shared = F.size(F.array_intersect("x", "y"))
-    return (pairs.join(sets.toDF("b", "y"), "b").join(sets.toDF("a", "x"), "a")
-            .filter(100 * shared >= percent * (F.size("x") + F.size("y") - shared)).select("a", "b"))
+    both = pairs.join(sets.toDF("b", "y"), "b").join(sets.toDF("a", "x"), "a").select(
+        "a", "b", F.size(F.array_intersect("x", "y")).alias("shared"), (F.size("x") + F.size("y")).alias("sum"))
+    return both.filter(100 * F.col("shared") >= percent * (F.col("sum") - F.col("shared"))).select("a", "b")
+
+
+def _with_centres(members: DataFrame) -> DataFrame:
+    """Members of buckets that hold several classes, with the centre of their bucket.
+
+    The centre is the class that meets most others over all its buckets.  In a
+    group of edited copies that is the text nearest to the original, which
+    most copies resemble more than they resemble each other.
+    """
+    sizes = members.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1")
+    members = stored(members.join(sizes, "band"), "band-members")
+    met = members.groupBy("id").agg(F.sum("n").alias("met"))
+    ranked = members.join(met, "id")
+    centres = ranked.groupBy("band").agg(F.max(F.struct("met", (-F.col("id")).alias("last"))).alias("top"))
+    return stored(members.select("band", "id").join(
+        centres.select("band", (-F.col("top.last")).alias("centre")), "band"), "band-centres")
+
+
+def _open_pairs(members: DataFrame, found: DataFrame, docs: DataFrame, words_each: int, percent: int) -> DataFrame:
+    """Pairs (a, b) of classes whose buckets hold several components and that may still be similar.
+
+    An upper bound of the intersection keeps large groups from meeting in
+    pairs: the shared rare shingles, which are counted, and the frequent ones
+    of the class that has fewer.  Pairs without a shared rare shingle need a
+    common bucket and enough frequent shingles on both sides.
+    """
+    rows = members.join(found, F.col("id") == F.col("node"), "left").select(
+        "band", "id", F.coalesce("component", "id").alias("component"))
+    mixed = rows.groupBy("band").agg(F.min("component").alias("lo"), F.max("component").alias("hi"),
+                                     F.count("*").alias("n")).filter("lo < hi and n > 2")
+    rows = stored(rows.join(mixed, "band", "left_semi").select("band", "id", "component"), "open-buckets")
+    ids = stored(rows.select("id", "component").distinct(), "open-ids")
+    sets = stored(_sets(join_sized(docs, ids.select("id"), "id", max_rows=1_000_000), words_each), "open-sets")
+    hashes = sets.select("id", F.explode("hashes").alias("hash"))
+    counted = stored(hashes.join(hashes.groupBy("hash").agg(F.count("*").alias("often")), "hash"), "open-shingles")
+    sizes = stored(counted.groupBy("id").agg(F.count("*").alias("n"), F.count_if(F.col("often") > RARE).alias("frequent"))
+                   .join(ids, "id"), "open-sizes")
+
+    def enough(shared) -> Column:
+        return (100 + percent) * shared >= percent * (F.col("na") + F.col("nb"))
+
+    least = F.least("fa", "fb")
+    a, b = ("a", "na", "fa", "ca"), ("b", "nb", "fb", "cb")
+    rare = counted.filter(F.col("often").between(2, RARE)).select("hash", "id")
+    shared = (rare.toDF("hash", "a").join(rare.toDF("hash", "b"), "hash").filter("a < b")
+              .groupBy("a", "b").agg(F.count("*").alias("rare")))
+    by_rare = shared.join(sizes.toDF(*a), "a").join(sizes.toDF(*b), "b").filter(
+        (F.col("ca") != F.col("cb")) & enough(least + F.col("rare")))
+    able = rows.select("band", "id").join(sizes.filter(100 * F.col("frequent") >= percent * F.col("n")), "id")
+    able = able.select("band", "id", "n", "frequent", "component")
+    by_band = able.toDF("band", *a).join(able.toDF("band_b", *b), (F.col("band") == F.col("band_b")) & (F.col("a") < F.col("b"))
+                                         & (F.col("ca") != F.col("cb")) & enough(least))
+    return by_rare.select("a", "b").unionByName(by_band.select("a", "b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -104,22 +159,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     signed = stored(_signed(docs, words_each), "signatures")
     classes = stored(signed.filter("set_key is not null").groupBy("set_key").agg(
         F.min(F.struct("id", "bands")).alias("first")).select("set_key", "first.*"), "set-classes")
-    members = classes.select("id", F.explode("bands").alias("band"))
-    crowded = members.groupBy("band").agg(F.min("id").alias("a"), F.max("id").alias("top")).filter("a < top")
-    members = stored(members.join(crowded.select("band", "a"), "band"), "band-members")
-    tried = stored(members.select("a", F.col("id").alias("b")).filter("a < b").distinct(), "near-pairs")
+    members = _with_centres(classes.select("id", F.explode("bands").alias("band")))
+    tried = stored(members.select(F.least("centre", "id").alias("a"), F.greatest("centre", "id").alias("b"))
+                   .filter("a < b").distinct(), "near-pairs")
     links = stored(_confirmed(tried, docs, words_each, percent), "near-links")
     found = stored(components(links), "near-components")
-
-    named = members.join(found, F.col("id") == F.col("node"), "left").select(
-        "band", "id", F.coalesce("component", "id").alias("component"))
-    mixed = named.groupBy("band").agg(F.min("component").alias("lo"), F.max("component").alias("hi"),
-                                      F.count("*").alias("n")).filter("lo < hi and n > 2")
-    open_rows = stored(named.join(mixed.select("band"), "band", "left_semi"), "open-buckets")
-    left, right = open_rows.toDF("band", "a", "ca"), open_rows.toDF("band", "b", "cb")
-    rest = stored(left.join(right, "band").filter("a < b and ca <> cb").select("a", "b").distinct()
-                  .join(tried, ["a", "b"], "left_anti"), "open-pairs")
-    more = stored(_confirmed(rest, docs, words_each, percent), "open-links")
+    rest = _open_pairs(members, found, docs, words_each, percent).join(tried, ["a", "b"], "left_anti")
+    more = stored(_confirmed(stored(rest, "open-pairs"), docs, words_each, percent), "open-links")
     if more.limit(1).count():
         found = stored(components(links.unionByName(more)), "near-components")
 
