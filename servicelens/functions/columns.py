@@ -62,7 +62,7 @@ REQUEST_TOKEN_PREFIXES = (
 # Linear blend of the Bayes and description confidences: (bayes, text, intercept).
 BLEND_WEIGHTS = (1.0839264057606783, 0.2770613798522845, -0.19389341440327365)
 
-_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -132,12 +132,18 @@ def bayes_score(model: BayesModel, requests: DataFrame, id_col: str = "request_s
     Requests explode to one row per token occurrence and meet the per-token
     weight table in one equi-join; the sums of log weights per request are a
     single aggregation, and the class-wise posterior and rank are computed
-    inside the row, so no further shuffle is needed.  Rank 1 is the larger
+    inside the row, so no further shuffle is needed.  A model without examples
+    gives no rows.  Rank 1 is the larger
     score (compared at nine decimals), ties going to the greater label.
     ``confidence`` is the rank-1 probability, negated unless the rank-1
     label is ``positive``.
     """
     classes = model.classes()
+    if not classes:
+        kind = "boolean" if isinstance(positive, bool) else "string"
+        return requests.limit(0).select(
+            id_col, F.lit(None).cast(kind).alias(model.label), F.lit(0.0).alias("log_score"),
+            F.lit(0.0).alias("probability"), F.lit(1).alias("rank"), F.lit(0.0).alias("confidence"))
     sizes = _class_sizes(model, classes)
     total = float(sum(sizes.values()))
     wide = _wide_counts(model, classes)

@@ -72,8 +72,9 @@ def fit_risk_models(history: DataFrame, suggesters: bool = True,
 def binary_confidence(models: RiskModels, texts: DataFrame, id_col: str, task: str) -> DataFrame:
     """(id, probability of 'true', signed confidence) under a binary language model."""
     scores = char_lm.char_lm_score(models.language, texts, id_col, "text", [task])
-    positive = scores.filter(F.col("class") == "true").select(
-        id_col, F.col("probability").alias("probability"))
+    # A history without positive changes has no such class; its probability is then 0.
+    true = F.max(F.when(F.col("class") == "true", F.col("probability")))
+    positive = scores.groupBy(id_col).agg(F.coalesce(true, F.lit(0.0)).alias("probability"))
     return positive.select(id_col, "probability",
                            signed_confidence("probability").alias("confidence"))
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier
-from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +22,9 @@ from servicelens.sources.tables import read_table
 ROW_KEY = ["incident_id", "service", "text", "label"]
 CAPS = {"train": 5000, "test": 2000}
 
+#: Rows at the overall rate that each category's breach rate starts from.
+RATE_PRIOR_ROWS = 10
+
 
 def prepared_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Labelled text rows of every incident ticket export."""
@@ -127,7 +130,7 @@ def train_sla_models(spark: SparkSession, tables_dir: str, model_dir: str | None
                 "accuracy", "precision", "recall")
     )
     report = report.persist()
-    report.write.mode("overwrite").partitionBy("service").json(f"{model_dir}/report")
+    report.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("service").json(f"{model_dir}/report")
     report.write.mode("overwrite").parquet(f"{model_dir}/services")
     return report
 
@@ -214,21 +217,26 @@ def train_category_predictor(spark: SparkSession, tables_dir: str, model_dir: st
                              ) -> DataFrame:
     """Decision tree over the prepared categorical columns; returns held-out metrics.
 
-    Categories are indexed (unseen values get their own index) and the tree
-    is fitted on a seeded 0.8 split.
+    Each category is replaced by its breach rate on the training rows, drawn
+    towards the overall rate where it has few, so a column may have any number
+    of values.  Unseen values get the overall rate.  The split is a seeded 0.8.
     """
     rows = incidents.prepare_incident_categories(read_table(spark, tables_dir, "incident_tickets"))
     key = row_key(["incident_id"] + incidents.CATEGORY_COLUMNS + ["label"])
-    split = sampling.random_split(rows, key, 0.8, 12345)
-    indexed = [f"{c}_ix" for c in incidents.CATEGORY_COLUMNS]
+    rows = sampling.random_split(rows, key, 0.8, 12345).persist()
+    train = rows.filter(F.col("side") == "train")
+    overall = train.agg(F.avg("label")).first()[0] or 0.0
+    rates = []
+    for column in incidents.CATEGORY_COLUMNS:
+        rate = (F.sum("label") + RATE_PRIOR_ROWS * overall) / (F.count("*") + RATE_PRIOR_ROWS)
+        rates.append(f"{column}_rate")
+        rows = rows.join(train.groupBy(column).agg(rate.alias(rates[-1])), column, "left")
+    rows = rows.fillna(overall, rates)
     pipe = Pipeline(stages=[
-        StringIndexer(inputCols=incidents.CATEGORY_COLUMNS, outputCols=indexed, handleInvalid="keep"),
-        VectorAssembler(inputCols=indexed, outputCol="features"),
-        DecisionTreeClassifier(featuresCol="features", labelCol="label", maxBins=4096, maxDepth=8,
-                               seed=12345),
+        VectorAssembler(inputCols=rates, outputCol="features"),
+        DecisionTreeClassifier(featuresCol="features", labelCol="label", maxDepth=8, seed=12345),
     ])
-    model = pipe.fit(split.filter(F.col("side") == "train"))
+    model = pipe.fit(rows.filter(F.col("side") == "train"))
     if model_dir:
         model.write().overwrite().save(model_dir)
-    scored = model.transform(split.filter(F.col("side") == "test"))
-    return metrics.binary_metrics(scored, "label", "prediction")
+    return metrics.binary_metrics(model.transform(rows.filter(F.col("side") == "test")), "label", "prediction")

@@ -22,6 +22,8 @@ TICKET_COLUMNS = [
     "subcategory", "product_type", "dept", "issue_type_id", "prod_spec_id", "assignment",
     "priority", "sla_breach", "open_time", "received_at",
 ]
+#: Partition column of the ticket store.
+PART = "service_part"
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -60,8 +62,7 @@ def _replace(spark: SparkSession, merged: DataFrame, path: str, partition_by: st
     frozen = merged.checkpoint(eager=True)
     writer = frozen.write.mode("overwrite")
     if partition_by:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
-        writer = writer.partitionBy(partition_by)
+        writer = writer.option("partitionOverwriteMode", mode).partitionBy(partition_by)
     writer.parquet(path)
 
 
@@ -75,24 +76,25 @@ def upsert_tickets(spark: SparkSession, batch: DataFrame, path: str) -> None:
     rewritten once, since a partition overwrite cannot write an empty
     partition.
     """
-    spark.conf.set("spark.sql.sources.partitionColumnTypeInference.enabled", "false")
-    batch = batch.select(*TICKET_COLUMNS)
+    # Folder names cannot tell an empty service from NULL, so the service also stays a column.
+    part = F.coalesce(F.concat(F.lit("s:"), "affected_item"), F.lit("none")).alias(PART)
+    batch = batch.select(*TICKET_COLUMNS, part)
     if not _exists(spark, path):
-        _replace(spark, latest_versions(batch), path, "affected_item")
+        _replace(spark, latest_versions(batch), path, PART)
         return
-    stored = read_store(spark, path).select(*TICKET_COLUMNS)
+    stored = read_store(spark, path).select(*TICKET_COLUMNS, PART)
     ids = batch.select("incident_id").distinct()
-    hit_parts = stored.join(ids, "incident_id", "left_semi").select("affected_item")
-    touched = batch.select("affected_item").unionByName(hit_parts).distinct()
-    current = stored.join(touched, "affected_item", "left_semi").select(*TICKET_COLUMNS)
+    hit_parts = stored.join(ids, "incident_id", "left_semi").select(PART)
+    touched = batch.select(PART).unionByName(hit_parts).distinct()
+    current = stored.join(touched, PART, "left_semi").select(*TICKET_COLUMNS, PART)
     checkpoint_root(spark)
     merged = latest_versions(current.unionByName(batch)).checkpoint(eager=True)
-    emptied = touched.join(merged.select("affected_item").distinct(), "affected_item", "left_anti")
+    emptied = touched.join(merged.select(PART).distinct(), PART, "left_anti")
     if emptied.limit(1).count() == 0:
-        _replace(spark, merged, path, "affected_item")
+        _replace(spark, merged, path, PART)
     else:
-        untouched = stored.join(touched, "affected_item", "left_anti")
-        _replace(spark, untouched.unionByName(merged), path, "affected_item", mode="static")
+        untouched = stored.join(touched, PART, "left_anti")
+        _replace(spark, untouched.unionByName(merged), path, PART, mode="static")
 
 
 def upsert_counts(spark: SparkSession, batch: DataFrame, path: str) -> None:
