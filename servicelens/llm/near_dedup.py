@@ -112,8 +112,8 @@ def _with_centres(members: DataFrame) -> DataFrame:
 def _open_pairs(members: DataFrame, found: DataFrame, docs: DataFrame, words_each: int, percent: int) -> DataFrame:
     """Pairs (a, b) of classes whose buckets hold several components and that may still be similar.
 
-    An upper bound of the intersection keeps large groups from meeting in
-    pairs: the shared rare shingles, which are counted, and the frequent ones
+    An upper bound of the intersection leaves out most pairs of large groups:
+    the shared rare shingles, which are counted, and the frequent ones
     of the class that has fewer.  Pairs without a shared rare shingle need a
     common bucket and enough frequent shingles on both sides.
     """
