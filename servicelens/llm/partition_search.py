@@ -17,8 +17,12 @@ from servicelens.llm.common import stored
 
 #: Vectors of the sample that the graph and the classifier are fitted on.
 SAMPLE_ROWS = 8192
-#: Most vectors of one part that a task compares at once.
-BLOCK_ROWS = 4096
+#: Numbers of parts to choose from; each part gets at least ``PART_ROWS`` rows on average.
+PART_COUNTS, PART_ROWS = (4, 16, 64), 1500
+#: Looking into one more part costs about as much as comparing so many more rows.
+PROBE_ROWS = 2000
+#: Most bytes of one part's vectors that a task compares at once.
+BLOCK_BYTES = 32 << 20
 
 
 def neighbour_graph(x: np.ndarray, k: int) -> np.ndarray:
@@ -89,33 +93,45 @@ def ranked_parts(x: np.ndarray, scale: float, weights: list[np.ndarray]) -> np.n
 
 
 def fit_partitions(x: np.ndarray, rows: int, k: int, recall: float) -> tuple[int, int, float, list[np.ndarray]]:
-    """(parts, probes, scale, weights); probes reach ``recall`` for neighbours within the sample."""
-    parts = 1 << max(0, min(7, int(np.log2(max(1, min(rows / 1500, len(x) / 64))))))
+    """(parts, probes, scale, weights); probes reach ``recall`` for neighbours within the sample.
+
+    Vectors in clear clusters are best cut into many parts, of which a query
+    needs few.  Without clusters most parts hold neighbours of every query, and
+    few large ones save work.  The cheapest of ``PART_COUNTS`` is taken.
+    """
     scale = 1 / max(float(np.sqrt((x**2).sum(axis=1).max())), 1e-30) * x.shape[1] ** 0.5
     small = (x * scale).astype(np.float32)
-    if parts == 1:
+    counts = [c for c in PART_COUNTS if c <= min(rows / PART_ROWS, len(x) / 64)]
+    if not counts:
         return 1, 1, scale, fit_router(small, np.ones((len(x), 1), np.float32), steps=1)
     graph = neighbour_graph(small, min(k, len(x) - 1))
-    label = balanced_parts(small, graph, parts)
+    fits = [(parts, *_fit_parts(small, graph, parts, recall)) for parts in counts]
+    parts, probes, weights = min(fits, key=lambda f: f[1] * (rows / f[0] + PROBE_ROWS))
+    return parts, probes, scale, weights
+
+
+def _fit_parts(x: np.ndarray, graph: np.ndarray, parts: int, recall: float) -> tuple[int, list[np.ndarray]]:
+    """Probes needed and router weights for one number of parts; every eighth row only tests."""
+    label = balanced_parts(x, graph, parts)
     target = np.zeros((len(x), parts), np.float32)
     np.add.at(target, (np.repeat(np.arange(len(x)), graph.shape[1]), label[graph].ravel()), 1 / graph.shape[1])
     learn = np.arange(len(x)) % 8 != 0
-    weights = fit_router(small[learn], target[learn])
-    order = ranked_parts(x, scale, weights)
+    weights = fit_router(x[learn], target[learn])
+    order = ranked_parts(x, 1.0, weights)
     place = np.argsort(order, axis=1)
-    filed = order[:, 0]
-    rank = place[~learn][np.arange((~learn).sum())[:, None], filed[graph[~learn]]]
+    rank = place[~learn][np.arange((~learn).sum())[:, None], order[:, 0][graph[~learn]]]
     reached = np.cumsum(np.bincount(rank.ravel(), minlength=parts)) / rank.size
-    return parts, int(np.searchsorted(reached, recall) + 1), scale, weights
+    return int(np.searchsorted(reached, recall) + 1), weights
 
 
 def _top(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> pd.DataFrame:
     """The ``k`` best candidates of each query in one block; equal vectors get equal scores."""
     q, x = np.stack(queries["vector"]).astype(float), np.stack(rows["vector"]).astype(float)
     ids, out = rows["vec_id"].to_numpy(), []
-    for at in range(0, len(q), 256):
-        near = q[at:at + 256] @ x.T
-        near[queries["query_id"].to_numpy()[at:at + 256, None] == ids] = -np.inf
+    step = max(1, min(256, (4 << 20) // len(x)))
+    for at in range(0, len(q), step):
+        near = q[at:at + step] @ x.T
+        near[queries["query_id"].to_numpy()[at:at + step, None] == ids] = -np.inf
         least = np.partition(near, -k, axis=1)[:, -k] if near.shape[1] > k else near.min(axis=1)
         slack = 1e-9 * (1 + np.abs(np.where(np.isfinite(least), least, 0)))
         i, j = np.nonzero((near >= (least - slack)[:, None]) & (near > -np.inf))
@@ -161,9 +177,11 @@ def nearest(vectors: DataFrame, every: int = 100, k: int = 20, recall: float = 0
     asked = stored(rows.filter(F.col("vec_id") % every == 0).mapInPandas(lambda b: routed(b, probes), kind), "queries")
     asked = asked.select(F.col("vec_id").alias("query_id"), "vector", F.explode("parts").alias("part"))
 
+    block_rows = max(1, BLOCK_BYTES // (8 * sample.shape[1]))
+
     def blocks(df: DataFrame):
-        """Number of blocks by part; there are at most 128 parts."""
-        counts = {r["part"]: -(-r["count"] // BLOCK_ROWS) for r in df.groupBy("part").count().collect()}
+        """Number of blocks by part; there are at most 64 parts."""
+        counts = {r["part"]: -(-r["count"] // block_rows) for r in df.groupBy("part").count().collect()}
         return F.element_at(F.array(*[F.lit(counts.get(p, 1)) for p in range(parts)]), F.col("part") + 1)
 
     x_blocks, q_blocks = blocks(base), blocks(asked)

@@ -164,17 +164,25 @@ def test_quality_on_held_out_rows(spark, none):
 
 
 def test_nearest_vectors(spark):
-    random_rows = np.random.default_rng(2).normal(size=(3000, 16))
+    random_rows = np.random.default_rng(2).normal(size=(6500, 16))
     rows = [(i, v.tolist()) for i, v in enumerate(random_rows)]
-    rows += [(3000 + i, rows[7][1]) for i in range(60)] + [(4000, None), (4100, [0.0] * 16), (4200, [float("nan")] * 16)]
+    rows += [(6500 + i, rows[7][1]) for i in range(60)] + [(7000, None), (7100, [0.0] * 16), (7200, [float("nan")] * 16)]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
     got = {}
     for r in partition_search.nearest(table, every=100, k=10).orderBy("rank").collect():
         got.setdefault(r.query_id, []).append(r.vec_id)
-    ids, x = np.arange(3060), np.array([v for _, v in rows[:3060]])
+    ids, x = np.arange(6560), np.array([v for _, v in rows[:6560]])
     hits = []
-    for q in range(0, 3060, 100):
+    for q in range(0, 6560, 100):
         score = np.where(ids == q, -np.inf, x @ x[q])
         hits.append(len(set(ids[np.lexsort((ids, -score))][:10]) & set(got[q])) / 10)
-    assert len(got) == 31 and np.mean(hits) >= 0.9
+    assert len(got) == 66 and np.mean(hits) >= 0.9
     assert partition_search.nearest(table.limit(0)).count() == 0
+
+
+def test_clustered_vectors_need_few_parts():
+    random_rows = np.random.default_rng(6)
+    centres = random_rows.normal(size=(40, 16))
+    x = centres[random_rows.integers(0, 40, 4000)] + 0.1 * random_rows.normal(size=(4000, 16))
+    parts, probes, _, _ = partition_search.fit_partitions(x, 500_000, 10, 0.97)
+    assert parts >= 16 and probes <= parts // 4
