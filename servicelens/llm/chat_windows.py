@@ -6,8 +6,9 @@ the mask covers the assistant texts of the span alone, so each is a target
 exactly once.
 
 A turn is written ``<turn ROLE>TEXT</turn>`` and a line feed.  Inside roles
-and texts a backslash becomes ``\\b`` and ``<`` becomes ``\\l``, so markers can
-only be the template's own and the original text can be restored.
+and texts a backslash becomes ``\\b``, ``<`` becomes ``\\l`` and ``>`` becomes
+``\\g``, so markers can only be the template's own and the original text can
+be restored.
 """
 
 from __future__ import annotations
