@@ -10,6 +10,7 @@ entries near it are computed again.
 from __future__ import annotations
 
 import base64
+import os
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -37,6 +38,10 @@ class BytePairs:
         self.ranks = ranks
         self.token = {rank: token for token, rank in ranks.items()}
         self.longest = max(map(len, ranks))
+        #: Length of the longest token by its last three bytes.
+        self.reach: dict[bytes, int] = {}
+        for token in sorted(ranks, key=len):
+            self.reach[token[-3:]] = len(token)
         self.halves: dict[int, tuple[int, int]] = {}
         self.merged: dict[tuple[int, int], int] = {}
         for token, rank in sorted(ranks.items(), key=lambda item: item[1]):
@@ -104,9 +109,17 @@ class PrefixTokens:
         for end in range(start + 1, len(self.data) + 1):
             self.last.append(self._ending(end))
 
+    def become(self, data: bytes) -> None:
+        """Change to other bytes, keeping the entries of the common beginning."""
+        shared = len(os.path.commonprefix([self.data, data]))
+        self.data = self.data[:shared]
+        del self.last[shared:]
+        self.append(data[shared:])
+
     def _ending(self, end: int) -> int:
         ranks, fits, data, last = self.pairs.ranks, self.pairs.fits, self.data, self.last
-        for begin in range(max(0, end - self.pairs.longest), end):
+        reach = self.pairs.reach.get(data[max(0, end - 3):end], 2)
+        for begin in range(max(0, end - reach), end):
             token = ranks.get(data[begin:end])
             if token is not None and (begin == 0 or fits(last[begin - 1], token)):
                 return token
@@ -142,7 +155,7 @@ class PrefixTokens:
 
 
 class TextCoder:
-    """Encodes whole texts: split pattern, then one prefix table for each distinct piece."""
+    """Encodes whole texts: split pattern, then a prefix table for each distinct piece."""
 
     def __init__(self, ranks: dict[bytes, int]):
         import regex
@@ -151,18 +164,21 @@ class TextCoder:
         self.pieces = regex.compile(SPLIT_PATTERN).findall
         self.chunks = ChunkIds(self._learn)
 
-    def _learn(self, new: list[str]) -> Iterator[bytes]:
-        ranks = self.pairs.ranks
-        for chunk in new:
-            ids: list[int] = []
-            for piece in self.pieces(chunk):
-                data = piece.encode()
-                whole = ranks.get(data)
-                ids += PrefixTokens(self.pairs, data).ids() if whole is None else [whole]
-            yield np.array(ids, "<u4").tobytes()
+    def _learn(self, new: list[str]) -> list[bytes]:
+        split = [self.pieces(chunk) for chunk in new]
+        known: dict[str, bytes] = {}
+        # In sorted order most pieces share the beginning of the one before.
+        table = PrefixTokens(self.pairs)
+        for piece in sorted(set().union(*split)):
+            data = piece.encode()
+            ids = self.pairs.ranks.get(data)
+            if ids is None:
+                table.become(data)
+            known[piece] = np.array(table.ids() if ids is None else [ids], "<u4").tobytes()
+        return [b"".join(map(known.__getitem__, pieces)) for pieces in split]
 
-    def encode(self, text: str) -> bytes:
-        return self.chunks.encode(text)
+    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        return self.chunks.encode(texts)
 
 
 _CODERS: dict[str, TextCoder] = {}
@@ -206,8 +222,7 @@ def encode(docs: DataFrame, ranks_path: str, id_col: str = "doc_id",
         out = None
         for batch in batches:
             out = pa.schema([("id", batch.schema.field(0).type), ("ids", pa.binary())])
-            rows = ((i, coder.encode(t.as_py() or "")) for i, t in zip(batch.column(0).to_pylist(),
-                                                                       batch.column(1)))
+            rows = zip(batch.column(0).to_pylist(), coder.encode(t.as_py() for t in batch.column(1)))
             yield from in_batches(rows, out, lambda row: len(row[1]))
 
     encoded = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(run, schema)

@@ -35,15 +35,14 @@ def _byte_coder(tokenizer_json: str) -> ChunkIds:
     for token, i in vocabulary.items():
         width[i] = len(token)
 
-    def learn(new: list[str]):
+    def learn(new: list[str]) -> list[bytes]:
         # Chunks led by white space can be encoded in one string and cut apart by byte lengths.
-        if all(c[0].isspace() and not c[-1].isspace() for c in new):
-            ids = np.array(tokenizer.encode_batch_fast(["".join(new)], add_special_tokens=False)[0].ids, "<u4")
-            ends = np.cumsum([len(c.encode()) for c in new])
-            cuts = np.searchsorted(np.cumsum(width[ids]), ends) + 1
-            return [part.tobytes() for part in np.split(ids, cuts[:-1])]
-        joined = [c for c in new if c[0].isspace() and not c[-1].isspace()]
-        known = dict(zip(joined, learn(joined))) if joined else {}
+        led = [c for c in new if c[0].isspace() and not c[-1].isspace()]
+        ids = np.array(tokenizer.encode_batch_fast(["".join(led)], add_special_tokens=False)[0].ids, "<u4")
+        ends = np.cumsum([len(c.encode()) for c in led])
+        cuts = (4 * np.searchsorted(np.cumsum(width[ids]), ends) + 4).tolist()
+        joined = ids.tobytes()
+        known = {c: joined[a:b] for c, a, b in zip(led, [0, *cuts], cuts)}
         return [known[c] if c in known else
                 np.array(tokenizer.encode(c, add_special_tokens=False).ids, "<u4").tobytes() for c in new]
 
@@ -76,7 +75,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
         for whole in batches:
             for at in range(0, whole.num_rows, 1000):
                 batch = whole.slice(at, 1000)
-                ids = [coder.encode(t or "") + tail for t in batch.column(1).to_pylist()]
+                ids = [i + tail for i in coder.encode(batch.column(1).to_pylist())]
                 sizes = np.array([len(i) // 4 for i in ids], np.int64)
                 ends = np.cumsum(sizes)
                 tokens = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]).astype(np.int32)),
