@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Iterable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -73,7 +74,7 @@ class BytePairs:
         key = left, right
         known = self._fits.get(key)
         if known is None:
-            if len(self._fits) > 1_000_000:
+            if len(self._fits) > 300_000:
                 self._fits.clear()
             known = self._fits[key] = self._border_holds(left, right)
         return known
@@ -191,6 +192,12 @@ def _coder(path: str) -> TextCoder:
     return _CODERS[path]
 
 
+@cache
+def _tokens(path: str) -> dict[int, bytes]:
+    """Tokens by id, once for each worker process; decoding needs no merge rules."""
+    return {rank: token for token, rank in read_ranks(path).items()}
+
+
 def in_batches(rows: Iterable[tuple], schema: pa.Schema, size_of) -> Iterator[pa.RecordBatch]:
     """Record batches of about ``BATCH_BYTES``."""
     held, size = [], 0
@@ -234,7 +241,7 @@ def decode(encoded: DataFrame, ranks_path: str, ids_col: str = "ids") -> DataFra
     schema = T.StructType([*encoded.schema.fields, T.StructField("decoded", T.BinaryType())])
 
     def run(batches):
-        token = _coder(ranks_path).pairs.token.__getitem__
+        token = _tokens(ranks_path).__getitem__
         for batch in batches:
             ids = batch.column(batch.schema.get_field_index(ids_col))
             texts = [b"".join(map(token, np.frombuffer(i.as_py() or b"", "<u4").tolist())) for i in ids]
