@@ -37,7 +37,7 @@ class ChunkIds:
     and changes no result.
     """
 
-    def __init__(self, learn: Callable[[list[str]], Iterable[bytes]], max_entries: int = 500_000):
+    def __init__(self, learn: Callable[[list[str]], Iterable[bytes]], max_entries: int = 800_000):
         self.known: dict[str, bytes] = {}
         self.learn = learn
         self.max_entries = max_entries
