@@ -150,6 +150,32 @@ def test_private_data(spark, none):
     assert private_data.find_private_data(none).count() == 0
 
 
+def test_private_data_in_forms_that_strict_patterns_miss(spark):
+    """Addresses and numbers are made up for the test."""
+    r = random.Random(9)
+
+    def prose(n):
+        return " ".join(r.choice(["we", "saw", "them", "near", "old", "town", "again"]) for _ in range(n))
+
+    def number():
+        return f"{r.randint(200, 999)}) 555-{r.randint(0, 9999):04d}"
+
+    texts = [f"{prose(9)}. So {prose(5)} {r.choice('abcdef')}{i}.lee@mail.example.com {prose(4)} +1 ({number()} {prose(6)}. "
+             f"Then {prose(4)} 10.{i % 250}.117.{r.randint(100, 250)} {prose(3)}" for i in range(240)]
+    hidden = {"email": ["anna (at) site.org", "jo.b [at] site [dot] org"], "phone": ["(319) 555-0177", "319-555-0178"],
+              "card": ["4111.1111.1111.1111"]}
+    others = ["4111 1111 1111 1112", "12 345 678 901", "noon (at) home.Then"]
+    texts += [f"{prose(6)} 4111 1111 1111 1111 {prose(5)}, order {r.randint(10**15, 10**16 - 1)} {prose(3)}" for _ in range(80)]
+    first = len(texts)
+    wanted = [(kind, form) for kind, forms in hidden.items() for form in forms]
+    texts += [f"{prose(5)} {form} {prose(5)}" for form in [form for _, form in wanted] + others]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {x.doc_id: x for x in private_data.find_private_data(table).collect()}
+    got = [[(s.kind, texts[i][s.start:s.end]) for s in found[i].spans] for i in range(first, len(texts))]
+    assert got == [[w] for w in wanted] + [[] for _ in others]
+    assert all(found[i].spans == found[i].base for i in range(first))
+
+
 def test_quality_on_held_out_rows(spark, none):
     r = random.Random(1)
     rows = [(i, " ".join(r.choice(["the", "a", "of", "word", "more", "text"]) + ("!!" if i % 4 == 0 else "") for _ in range(50)))
