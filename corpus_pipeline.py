@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from servicelens.llm import byte_bpe, exact_dedup, mixing, near_dedup, quality_rules
@@ -19,35 +19,49 @@ from servicelens.llm.jobs import QUALITY_THRESHOLD
 from servicelens.sources.tables import read_table
 
 
-def _of(docs: DataFrame, decisions: DataFrame, how: str = "inner") -> DataFrame:
-    """Rows of ``docs`` whose id stands in ``decisions``, with its columns; NULL ids match each other."""
-    named = decisions.withColumnRenamed("doc_id", "_decided")
-    return docs.join(named, F.col("doc_id").eqNullSafe(F.col("_decided")), how).drop("_decided")
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a unique ``_row``, stored so that it stays; ids may be missing or repeated."""
+    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+
+
+def _without(docs: DataFrame, rejected: DataFrame, name: str) -> DataFrame:
+    return docs.join(stored(rejected.select("_row"), name), "_row", "left_anti").drop("_row")
+
+
+def _first_of_each(docs: DataFrame, groups: DataFrame, name: str, *order: Column) -> DataFrame:
+    """The first document of each group (_row, _group) by ``order``, then by id with NULL last."""
+    place = F.struct(*order, F.col("doc_id").isNull(), F.col("doc_id"), F.col("_row").alias("row"))
+    first = groups.join(docs.select("_row", place.alias("_place")), "_row").groupBy("_group").agg(
+        F.min("_place")["row"].alias("_row"))
+    return _without(docs, docs.select("_row").join(first, "_row", "left_anti"), name)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose text scores below the quality threshold."""
-    scores = quality_rules.score_quality(docs, read_table(spark, sf_dir, "labels"))
-    bad = scores.filter(F.col("score") < QUALITY_THRESHOLD).select("doc_id").distinct()
-    return _of(docs, stored(bad, "rejected"), "left_anti")
+    docs = _numbered(docs)
+    scores = quality_rules.score_quality(docs, read_table(spark, sf_dir, "labels"), row_col="_row")
+    return _without(docs, scores.filter(F.col("score") < QUALITY_THRESHOLD), "rejected")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of equal texts."""
-    copies = exact_dedup.exact_duplicates(docs).filter(~F.col("kept")).select("doc_id").distinct()
-    return _of(docs, stored(copies, "copies"), "left_anti")
+    """Keep one document of each group of equal texts, the longest original."""
+    docs = _numbered(docs)
+    groups = exact_dedup.exact_duplicates(docs, "_row").select("_row", F.col("keep_id").alias("_group"))
+    return _first_of_each(docs, groups, "copies", -F.length(F.coalesce("text", F.lit(""))))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of nearly equal texts."""
-    copies = near_dedup.near_duplicates(docs).filter(~F.col("kept")).select("doc_id").distinct()
-    return _of(docs, stored(copies, "near-copies"), "left_anti")
+    docs = _numbered(docs)
+    groups = near_dedup.near_duplicates(docs, "_row").select("_row", F.col("component_id").alias("_group"))
+    return _first_of_each(docs, groups, "near-copies")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents until the sources have their target sizes."""
-    repeats = mixing.mix(docs).groupBy("doc_id").agg(F.max("repeats").alias("_repeats"))
-    mixed = _of(docs, stored(repeats, "repeats"))
+    rows = _numbered(docs)
+    repeats = stored(mixing.mix(rows, row_col="_row").select("_row", F.col("repeats").alias("_repeats")), "repeats")
+    mixed = rows.join(repeats, "_row")
     return mixed.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("_repeats").cast("int")))).select(docs.columns)
 
 

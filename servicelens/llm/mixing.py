@@ -49,16 +49,19 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS,
 
 
 def mix(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source",
-        text_col: str = "text") -> DataFrame:
+        text_col: str = "text", row_col: str | None = None) -> DataFrame:
     """(id, size, source_size, target, repeats): how often the mix takes each document.
 
+    With ``row_col``, that column stands in place of the id, which may then be
+    missing or repeated; the choice does not depend on it.
+
     Size is the number of words; empty and NULL texts have size 0.  NULL is a
     source of its own, last in order.  Rows with the same id and text share a
     hash and are taken together.  The remainder of a source misses its target
     by less than half a document.  An empty table gives no rows.
     """
     rows = stored(docs.select(
-        F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"),
+        F.col(row_col or id_col).alias("id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"),
         F.shiftrightunsigned(F.xxhash64(id_col, text_col), 64 - LEVEL_BITS * LEVELS).alias("hash")), "mix-sizes")
     sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
     plan = source_targets(sizes).withColumn(
@@ -77,7 +80,7 @@ def mix(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source",
     below = (F.col("hash") < F.col("low")) | (F.col("hash") == F.col("last"))
     chosen = F.least(F.col("passes") + below.cast("long"), F.lit(MAX_REPEATS))
     return _with_source(rows, plan).select(
-        F.col("id").alias(id_col), "size", "source_size", "target", chosen.alias("repeats"))
+        F.col("id").alias(row_col or id_col), "size", "source_size", "target", chosen.alias("repeats"))
 
 
 def _with_source(rows: DataFrame, plan: DataFrame) -> DataFrame:

@@ -96,18 +96,22 @@ def score_column(intercept: float, weights: dict) -> Column:
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                  label_col: str = "quality", folds: int = 5, train_rows: int = TRAIN_ROWS) -> DataFrame:
+                  label_col: str = "quality", folds: int = 5, train_rows: int = TRAIN_ROWS,
+                  row_col: str | None = None) -> DataFrame:
     """(id, held_out, score) for every row; a score near 1 means label 1.
 
     One document in ``folds`` (CRC-32 of the id as text) is held out: its
     label never enters the fit.  The fit reads at most ``train_rows`` of the
     other labelled rows.  Rows with a NULL id are held out; NULL labels are
-    left out.  Only the text enters a score.
+    left out.  Only the text enters a score.  With ``row_col``, that column
+    stands in place of the id, which may then be missing or repeated.
     """
     named = statistics(F.col(text_col))
     held_out = F.coalesce(F.crc32(F.col(id_col).cast("string")) % folds == 0, F.lit(True))
-    rows = stored(docs.select(F.col(id_col).alias("id"), held_out.alias("held_out"),
+    row = [F.col(row_col).alias("row")] if row_col else []
+    rows = stored(docs.select(*row, F.col(id_col).alias("id"), held_out.alias("held_out"),
                               F.array(*[c.cast("double") for c in named.values()]).alias("stats")), "text-statistics")
     known = labels.filter(F.col(label_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(label_col).alias("label"))
     train = rows.filter(~F.col("held_out")).join(known, "id").orderBy(F.xxhash64("id"), "id").limit(train_rows)
-    return rows.select(F.col("id").alias(id_col), "held_out", score_column(*fit_rules(train)).alias("score"))
+    named_by = F.col("row").alias(row_col) if row_col else F.col("id").alias(id_col)
+    return rows.select(named_by, "held_out", score_column(*fit_rules(train)).alias("score"))
