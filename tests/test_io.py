@@ -25,6 +25,15 @@ def test_csv_and_tsv_readers(spark, small_dir):
     assert numbered.select("line_no").distinct().count() == tsv_lines.count()
 
 
+def test_labelled_csv(spark):
+    path = tempfile.mkdtemp(prefix="labelled-") + "/lines"
+    lines = ["NUMBER,DESCRIPTION,count_day_90", 'C1,say "hi,2', "C2,007,0", "C3,null,0.5", "C4,,x", "C5,a b,null", "C6,c,NaN"]
+    spark.createDataFrame([(line,) for line in lines], "line string").coalesce(1).write.text(path)
+    got = files.read_labelled_csv(spark, path, "DESCRIPTION", "count_day_90")
+    assert got.columns == ["text", "label"]
+    assert [tuple(r) for r in got.collect()] == [('say "hi', 1.0), ("007", 0.0), (None, 1.0), (None, 0.0), ("a b", 0.0), ("c", 0.0)]
+
+
 def test_json_and_csv_writers(spark):
     folder = tempfile.mkdtemp(prefix="sinks-")
     df = spark.createDataFrame([(1, 0.5, [(1, "C1", 0.1, 0.1)])],
