@@ -77,14 +77,26 @@ def _auc_from_points(points: DataFrame, group: Sequence[str], order_col: str) ->
 
     Points are distinct scores or score bins; each point is a tie.  The
     window runs per group over points, which were aggregated first, so its
-    size is bounded by the number of distinct scores, not by rows.
+    size is bounded by the number of distinct scores, not by rows.  Without
+    groups the points are cut into ranges of the order, and a second window
+    over one row per range adds the negatives of the ranges below.
     """
-    w = Window.partitionBy(*group).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-    with_below = points.withColumn("neg_below", F.coalesce(F.sum("neg").over(w), F.lit(0)))
-    per_group = with_below.groupBy(*group).agg(
-        F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"),
-        F.sum(F.col("pos") * (F.col("neg_below") + F.col("neg") * 0.5)).alias("wins"),
-    )
+    def below(*part: str, order: str) -> Column:
+        w = Window.partitionBy(*part).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum("neg").over(w), F.lit(0))
+
+    part = list(group)
+    if not group:
+        n = max(1, points.sparkSession.sparkContext.defaultParallelism)
+        points = points.repartitionByRange(n, order_col).withColumn("range", F.spark_partition_id())
+        part = ["range"]
+    sums = points.withColumn("neg_below", below(*part, order=order_col)).groupBy(*part).agg(
+        F.sum("pos").alias("pos"), F.sum("neg").alias("neg"),
+        F.sum(F.col("pos") * (F.col("neg_below") + F.col("neg") * 0.5)).alias("wins"))
+    if not group:
+        sums = sums.withColumn("wins", F.col("wins") + F.col("pos") * below(order="range"))
+    per_group = sums.groupBy(*group).agg(
+        F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"), F.sum("wins").alias("wins"))
     auc = F.when((F.col("positives") > 0) & (F.col("negatives") > 0),
                  F.col("wins") / (F.col("positives").cast("double") * F.col("negatives")))
     return per_group.select(*group, F.col("positives").cast("long").alias("positives"),
