@@ -27,7 +27,8 @@ def chunks(text: str) -> list[str]:
     """Cut ``text`` before every white-space run that follows a visible character."""
     if "\0" in text or _UNEVEN.search(text):
         return _RUNS.findall(text)
-    return text.replace(" ", "\0 ").split("\0") if text else []
+    found = text.replace(" ", "\0 ").split("\0")
+    return found if found[0] else found[1:]
 
 
 class ChunkIds:

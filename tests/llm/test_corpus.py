@@ -110,6 +110,28 @@ def test_encoding_matches_tiktoken(docs, rows, none):
     assert byte_bpe.encode(none, path).count() == 0
 
 
+def test_both_encoders_on_random_texts():
+    """Spaces at either end, odd white space, control characters, marks and several scripts."""
+    import tiktoken
+    from tokenizers import Tokenizer
+
+    parts = [" ", "  ", "\n", "\t", "\x1c", "\x85", "\xa0", "\u200b", "\u3000", "\0", "the", "don't", "'s", "Ab", "1", "²",
+             "é", "中文", "🙂", ".", ",", "!?", "_", "<|endoftext|>", "x.", " hello", "\r\n"]
+    r = random.Random(1)
+    texts = [" hello world", " ", ""] + ["".join(r.choices(parts, k=r.randint(0, 14))) for _ in range(4000)]
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    ranks = byte_bpe.read_ranks(path)
+    plain_coder = tiktoken.Encoding("plain", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    for text, ids in zip(texts, byte_bpe.TextCoder(ranks).encode(texts)):
+        assert np.frombuffer(ids, "<u4").tolist() == plain_coder.encode_ordinary(text)
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")) as file:
+        vocabulary = file.read()
+    library = Tokenizer.from_str(vocabulary)
+    library.encode_special_tokens = True
+    for text, ids in zip(texts, token_files._byte_coder(vocabulary).encode(texts)):
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_token_files(spark, docs, rows, none, tmp_path):
     from tokenizers import Tokenizer
 
