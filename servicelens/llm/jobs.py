@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from servicelens.llm import byte_bpe, mixing, near_dedup, partition_search, passage_dedup, private_data, quality_rules
-from servicelens.llm import chat_windows, exact_dedup, token_files
+from servicelens.llm import chat_windows, exact_dedup, lexical_search, license_scan, token_files, whitening
 from servicelens.session import scratch_path
 from servicelens.sources.tables import read_table
 
@@ -92,3 +92,32 @@ def token_file_index(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
                                   _tokenizer("byte_bpe_50k.json", tokenizer_dir))
     return token_files.token_checksums(token_files.read_token_files(spark, path)).select(
         "doc_id", "start", "n_tokens", "ids_crc32")
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All embeddings on their sixteen main directions, each scaled to unit variance."""
+    return whitening.whiten(read_table(spark, tables_dir, "embeddings")).withColumn(
+        "deviation", F.col("deviation").cast("long"))
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fifty documents that share most with each benchmark item, by weighted terms."""
+    return lexical_search.search(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def license_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licenses that each document names by phrase or quotes a notice of.
+
+    ``score`` is 1 for a phrase, else the largest share of a notice's words found in one place.
+    """
+    found = license_scan.find_licenses(read_table(spark, tables_dir, "documents"))
+
+    def listed(labels):
+        return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+
+    named = F.col("places.label")
+    return found.select(
+        "doc_id", "n_words", F.size("places").cast("long").alias("n_base"), F.array_min("places.start").alias("first_word"),
+        F.array_max("places.start").alias("last_word"), listed(named).alias("base_labels"),
+        listed(F.concat(named, F.col("notices.label"))).alias("labels"),
+        F.when(F.size("places") > 0, 1.0).otherwise(F.coalesce(F.array_max("notices.share"), F.lit(0.0))).alias("score"))
