@@ -8,53 +8,48 @@ likelihood that shrinks toward an assumed probability:
     score(c) = n(c) / sum n(c) * prod over request tokens of w(f, c)
 
 with ``t(f)`` the occurrences of ``f`` over all classes.  A token never
-seen in training contributes ``assumed`` to every class.  The model tables
-grow with the vocabulary, not with the examples, and the class list is the
-label domain, which is small; both facts are relied on below.
+seen in training contributes ``assumed`` to every class.
+
+A token that a class has not seen weighs the same for all such classes.  So a
+request is scored against none of its tokens at first, which is one sum for all
+classes, and then only the seen (token, class) pairs add their gains.  Gains are never
+negative: the best classes of a request are among those that have seen one of its
+tokens and the few with most examples.  Any number of classes can be scored.
 """
 
 from __future__ import annotations
 
+import json
+import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-
-MAX_CLASSES = 10_000
+from pyspark.sql import types as T
 
 
 @dataclass
 class BayesModel:
-    """Count tables of a fitted model; ``examples`` keeps (id, label, features) when known."""
+    """Count tables of a fitted model; ``examples`` keeps (id, label, features) when known.
+
+    The tables may hold several models, told apart by the columns ``by``.
+    """
 
     feature_counts: DataFrame
     class_counts: DataFrame
     label: str = "result"
     examples: DataFrame | None = None
-    _sizes: dict | None = None
-
-    def class_sizes(self) -> dict:
-        """Examples per class, collected once (the label domain is small)."""
-        if self._sizes is None:
-            rows = self.class_counts.limit(MAX_CLASSES + 1).collect()
-            if len(rows) > MAX_CLASSES:
-                raise ValueError("too many classes for a count model")
-            self._sizes = {r[self.label]: r["n_class"] for r in rows}
-        return self._sizes
+    by: tuple[str, ...] = ()
 
     def table(self) -> DataFrame:
         """One row per (label, feature) with n and the class's example count."""
-        return self.feature_counts.join(self.class_counts, self.label).select(
-            self.label, "feature", "n", "n_class"
+        return self.feature_counts.join(self.class_counts, [*self.by, self.label]).select(
+            *self.by, self.label, "feature", "n", "n_class"
         )
 
-    def classes(self) -> list:
-        """The label values with examples, greatest first."""
-        return sorted(self.class_sizes(), reverse=True)
-
     def persist(self) -> "BayesModel":
         return BayesModel(self.feature_counts.persist(), self.class_counts.persist(),
-                          self.label, self.examples)
+                          self.label, self.examples, self.by)
 
 
 def bayes_fit(df: DataFrame, features: str = "features", label: str = "result",
@@ -73,19 +68,25 @@ def bayes_fit(df: DataFrame, features: str = "features", label: str = "result",
     return BayesModel(feature_counts, class_counts, label, examples)
 
 
-def _wide_counts(model: BayesModel, classes: list) -> DataFrame:
-    """One row per token: occurrences in each class and in total."""
-    wide = model.feature_counts.groupBy("feature").pivot(model.label, classes).agg(F.sum("n"))
-    for i, c in enumerate(classes):
-        wide = wide.withColumnRenamed(str(c).lower() if isinstance(c, bool) else str(c), f"n_{i}")
-    cols = [F.coalesce(F.col(f"n_{i}"), F.lit(0)).alias(f"n_{i}") for i in range(len(classes))]
-    wide = wide.select("feature", *cols)
-    total = sum((F.col(f"n_{i}") for i in range(len(classes))), F.lit(0))
-    return wide.withColumn("t", total)
+def _with_largest_classes(df: DataFrame, model: BayesModel, keep: int | None = None) -> DataFrame:
+    """Adds ``total``, the model's examples, and ``largest``, its ``keep`` classes with most examples.
 
-
-def _class_sizes(model: BayesModel, classes: list) -> dict:
-    return {c: n for c, n in model.class_sizes().items() if c in classes}
+    Without ``keep`` all classes are listed; results then have a row for each of
+    them anyway.
+    """
+    label = F.col(model.label).alias("label")
+    if model.by:
+        place = F.row_number().over(Window.partitionBy(*model.by).orderBy(F.desc("n_class"), F.desc(model.label)))
+        ranked = model.class_counts.withColumn("_place", place)
+        listed = F.when(F.col("_place") <= keep, F.struct(label, "n_class")) if keep else F.struct(label, "n_class")
+        return df.join(ranked.groupBy(*model.by).agg(F.sum("n_class").alias("total"), F.collect_list(listed).alias("largest")),
+                       list(model.by))
+    total = model.class_counts.agg(F.sum("n_class")).first()[0]
+    ordered = model.class_counts.select(label, F.col("n_class").cast("long")).orderBy(F.desc("n_class"), F.desc("label"))
+    rows = (ordered.limit(keep) if keep else ordered).collect()
+    # One literal, however long the list is.
+    literal = F.from_json(F.lit(json.dumps([r.asDict() for r in rows])), T.ArrayType(ordered.schema))
+    return df.withColumn("total", F.lit(total).cast("long")).withColumn("largest", literal)
 
 
 def smoothed_weight(t: Column, likelihood: Column, weight: float = 1.0,
@@ -103,108 +104,89 @@ def bayes_weights(model: BayesModel, weight: float = 1.0, assumed: float = 0.5,
                   likelihood_of=count_likelihood) -> DataFrame:
     """Likelihood and smoothed weight of every seen token under every class with examples.
 
-    Pairs whose count is 0 are included.  The per-token pivot yields one row
-    per token with all class counts, so no token-by-class product is joined.
-    ``likelihood_of(n_feature_class, n_class)`` returns the likelihood Column
-    and may be replaced.
+    Pairs whose count is 0 are included.  ``likelihood_of(n_feature_class, n_class)``
+    returns the likelihood Column and may be replaced.
     """
-    classes = model.classes()
-    sizes = _class_sizes(model, classes)
-    wide = _wide_counts(model, classes)
-    rows = []
-    for i, c in enumerate(classes):
-        likelihood = likelihood_of(F.col(f"n_{i}"), F.lit(float(sizes[c])))
-        rows.append(F.struct(
-            F.lit(c).alias(model.label),
-            likelihood.alias("likelihood"),
-            smoothed_weight(F.col("t"), likelihood, weight, assumed).alias("weight"),
-        ))
-    return wide.select("feature", F.explode(F.array(*rows)).alias("r")).select(
-        f"r.{model.label}", "feature", "r.likelihood", "r.weight"
-    )
+    keys = [*model.by, "feature", model.label]
+    totals = model.feature_counts.groupBy(*model.by, "feature").agg(F.sum("n").alias("t"))
+    pairs = _with_largest_classes(totals, model).select(*model.by, "feature", "t", F.explode("largest").alias("c")).select(
+        *model.by, "feature", "t", F.col("c.label").alias(model.label), F.col("c.n_class").alias("n_class"))
+    counted = pairs.join(model.feature_counts, keys, "left")
+    likelihood = likelihood_of(F.coalesce("n", F.lit(0)), F.col("n_class").cast("double"))
+    return counted.select(*model.by, model.label, "feature", likelihood.alias("likelihood"),
+                          smoothed_weight(F.col("t"), likelihood, weight, assumed).alias("weight"))
 
 
 def bayes_score(model: BayesModel, requests: DataFrame, id_col: str = "request_seq",
                 features: str = "features", weight: float = 1.0,
-                assumed: float = 0.5, positive=True) -> DataFrame:
-    """Score each request under every class: log score, posterior, rank and confidence.
-
-    Requests explode to one row per token occurrence and meet the per-token
-    weight table in one equi-join; the sums of log weights per request are a
-    single aggregation, and the class-wise posterior and rank are computed
-    inside the row, so no further shuffle is needed.  A model without examples
-    gives no rows.  Rank 1 is the larger
-    score (compared at nine decimals), ties going to the greater label.
-    ``confidence`` is the rank-1 probability, negated unless the rank-1
-    label is ``positive``.
+                assumed: float = 0.5, positive=True, keep: int | None = None) -> DataFrame:
+    """Score each request under its classes: log score, posterior, rank and confidence.
+
+    Returns the ``keep`` best classes of each request, all when None; the posterior
+    always counts every class.  A model without examples gives no rows.  Rank 1
+    is the larger score (compared at nine decimals), ties going to the greater
+    label.  ``confidence`` is the rank-1 probability, negated unless the rank-1
+    label is ``positive``.  ``weight`` and ``assumed`` must be above 0.
     """
-    classes = model.classes()
-    if not classes:
-        kind = "boolean" if isinstance(positive, bool) else "string"
-        return requests.limit(0).select(
-            id_col, F.lit(None).cast(kind).alias(model.label), F.lit(0.0).alias("log_score"),
-            F.lit(0.0).alias("probability"), F.lit(1).alias("rank"), F.lit(0.0).alias("confidence"))
-    sizes = _class_sizes(model, classes)
-    total = float(sum(sizes.values()))
-    wide = _wide_counts(model, classes)
-    logw = [
-        F.log(smoothed_weight(F.col("t"), F.col(f"n_{i}") / F.lit(float(sizes[c])),
-                              weight, assumed)).alias(f"lw_{i}")
-        for i, c in enumerate(classes)
-    ]
-    weights = wide.select("feature", *logw)
-    tokens = requests.select(id_col, F.explode_outer(features).alias("feature"))
-    scored = tokens.join(weights, "feature", "left")
-    import math
-
-    unseen = math.log(assumed)
-    sums = [
-        F.sum(F.when(F.col("feature").isNotNull(),
-                     F.coalesce(F.col(f"lw_{i}"), F.lit(unseen))).otherwise(F.lit(0.0))).alias(f"s_{i}")
-        for i in range(len(classes))
-    ]
-    per_request = scored.groupBy(id_col).agg(*sums)
-    log_scores = [
-        (F.lit(math.log(sizes[c] / total)) + F.col(f"s_{i}")) for i, c in enumerate(classes)
-    ]
-    top = F.greatest(*log_scores) if len(log_scores) > 1 else log_scores[0]
-    norm = top + F.log(sum((F.exp(ls - top) for ls in log_scores), F.lit(0.0)))
-    entries = F.array(*[
-        F.struct(
-            F.round(ls, 9).alias("key"),
-            F.lit(c).alias("label"),
-            ls.alias("log_score"),
-            F.exp(ls - norm).alias("probability"),
-        )
-        for ls, c in zip(log_scores, classes)
-    ])
-    ranked = F.array_sort(entries, lambda a, b: F.when(a.key > b.key, -1).when(a.key < b.key, 1)
-                          .when(a.label > b.label, -1).when(a.label < b.label, 1).otherwise(0))
-    best = ranked[0]
-    confidence = F.when(best.label == F.lit(positive), best.probability).otherwise(-best.probability)
-    out = per_request.select(id_col, F.posexplode(ranked).alias("pos", "e"), confidence.alias("confidence"))
-    return out.select(
-        id_col,
-        F.col("e.label").alias(model.label),
-        F.col("e.log_score").alias("log_score"),
-        F.col("e.probability").alias("probability"),
-        (F.col("pos") + 1).cast("int").alias("rank"),
-        "confidence",
-    )
+    keys = [id_col, *model.by]
+    seen = F.collect_list(F.struct(F.col(model.label).alias("label"), F.col("n_class").cast("long").alias("n_class"), "n"))
+    per_feature = model.table().groupBy(*model.by, "feature").agg(F.sum("n").alias("t"), seen.alias("seen"))
+
+    def entry(label: Column, n_class: Column, gain: Column) -> Column:
+        return F.struct(label.alias("label"), n_class.alias("n_class"), gain.alias("gain"))
+
+    gains = F.transform("seen", lambda e: entry(
+        e["label"], e["n_class"], F.log1p(F.col("t") * e["n"] / e["n_class"] / (weight * assumed))))
+    per_feature = per_feature.select(*model.by, "feature", F.log(weight * assumed / (weight + F.col("t"))).alias("unseen"),
+                                     gains.alias("gains"))
+    tokens = _with_largest_classes(requests.select(*keys, features), model, keep).select(
+        *keys, "total", "largest", F.posexplode_outer(features).alias("place", "feature"))
+    scored = tokens.join(per_feature, [*model.by, "feature"], "left")
+    none = F.array().cast(per_feature.schema["gains"].dataType)
+    listed = F.transform("largest", lambda c: entry(c["label"], c["n_class"], F.lit(0.0)))
+    # An entry without examples carries what the token adds to every class.
+    shared = F.when(F.col("feature").isNotNull(), F.coalesce("unseen", F.lit(math.log(assumed)))).otherwise(0.0)
+    entries = F.concat(F.coalesce("gains", none), F.when(F.coalesce("place", F.lit(0)) == 0, listed).otherwise(none),
+                       F.array(entry(F.lit(None), F.lit(0).cast("long"), shared)))
+    sums = scored.select(*keys, "total", F.explode(entries).alias("e")).groupBy(
+        *keys, "total", F.col("e.label").alias("label"), F.col("e.n_class").alias("n_class")).agg(F.sum("e.gain").alias("gain"))
+    share = F.col("n_class") / F.col("total")
+    per_request = sums.groupBy(*keys).agg(
+        F.sum(F.when(F.col("n_class") == 0, F.col("gain"))).alias("shared"), F.max("gain").alias("most"),
+        F.collect_list(F.when(F.col("n_class") > 0, F.struct("label", share.alias("share"), "gain"))).alias("classes"))
+
+    def summed(value) -> Column:
+        return F.aggregate("classes", F.lit(0.0), lambda total, c: total + value(c))
+
+    most = F.greatest("most", F.lit(0.0))
+    others = F.greatest(1 - summed(lambda c: c["share"]), F.lit(0.0))
+    norm = most + F.log(summed(lambda c: c["share"] * F.exp(c["gain"] - most)) + others * F.exp(-most))
+    own = F.transform("classes", lambda c: F.struct(
+        F.round(F.log(c["share"]) + F.col("shared") + c["gain"], 9).alias("key"), c["label"].alias("label"),
+        (F.log(c["share"]) + c["gain"]).alias("relative")))
+    ranked = F.sort_array(own, asc=False)
+    # The posterior is taken after the explode; inside the list, its norm would be summed again for each class.
+    rows = per_request.select(*keys, "shared", norm.alias("norm"), (F.slice(ranked, 1, keep) if keep else ranked).alias("ranked"))
+    rows = rows.select(*keys, "shared", "norm", F.get("ranked", F.lit(0)).alias("best"), F.posexplode("ranked").alias("pos", "e"))
+    wanted = F.lit(positive).cast(model.class_counts.schema[model.label].dataType)
+    certain = F.exp(F.col("best.relative") - F.col("norm"))
+    return rows.select(
+        *keys, F.col("e.label").alias(model.label), (F.col("e.relative") + F.col("shared")).alias("log_score"),
+        F.exp(F.col("e.relative") - F.col("norm")).alias("probability"), (F.col("pos") + 1).cast("int").alias("rank"),
+        F.when(F.col("best.label") == wanted, certain).otherwise(-certain).alias("confidence"))
 
 
 def bayes_confidence(model: BayesModel, requests: DataFrame, id_col: str = "request_seq",
                      features: str = "features") -> DataFrame:
     """One row per request: the signed confidence of the Bayes score."""
-    scores = bayes_score(model, requests, id_col, features)
-    return scores.filter(F.col("rank") == 1).select(id_col, "confidence")
+    return bayes_score(model, requests, id_col, features, keep=1).select(id_col, *model.by, "confidence")
 
 
 def bayes_classify(model: BayesModel, requests: DataFrame, id_col: str = "request_seq",
                    features: str = "features") -> DataFrame:
-    """The best class of each request."""
-    scores = bayes_score(model, requests, id_col, features)
-    return scores.filter(F.col("rank") == 1).select(id_col, model.label)
+    """The best class of each request; NULL when the model has no examples."""
+    best = bayes_score(model, requests, id_col, features, keep=1).select(id_col, model.label)
+    return requests.select(id_col).join(best, id_col, "left")
 
 
 def _signed_fit(df: DataFrame, features: str, label: str, sign: int) -> tuple[DataFrame, DataFrame]:

@@ -15,7 +15,7 @@ from servicelens.functions import HISTORY_TOKEN_PREFIXES, prefixed_tokens
 
 CHANGE_ATTRIBUTE_COLUMNS = [
     "category", "assign_dept", "coord_dept", "risk_assessment", "gl_number",
-    "logical_name", "service_ci_id", "latest_impl_end",
+    "logical_name", "service_ci_id", "opened_at", "latest_impl_end",
 ]
 
 

@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from servicelens.operators import bayes, history
+from servicelens.operators import bayes, history, links, replay
+from servicelens.session import scratch_path
+from servicelens.sources.store import latest_versions
 from servicelens.sources.requests import parse_requests, request_features
 from servicelens.sources.tables import read_table
 
@@ -134,3 +136,15 @@ def label_changes_by_near_incidents(spark: SparkSession, tables_dir: str) -> Dat
 def attribute_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct values of the five suggestible attributes."""
     return history.attribute_domains(read_table(spark, tables_dir, "change_records"))
+
+
+def link_incidents_to_changes(spark: SparkSession, tables_dir: str, days: int = 30) -> DataFrame:
+    """The change that most likely caused each incident: the last one completed on its CI."""
+    tickets = latest_versions(read_table(spark, tables_dir, "incident_tickets"))
+    return links.last_change_before(tickets, read_table(spark, tables_dir, "change_records"), days)
+
+
+def replay_bayes_by_month(spark: SparkSession, tables_dir: str, capacity: int = 1000,
+                          model_dir: str | None = None) -> DataFrame:
+    """How well each month's changes were predicted by what was known before, with and without forgetting."""
+    return replay.replay(_history(spark, tables_dir), model_dir or scratch_path(spark, "replay"), capacity)

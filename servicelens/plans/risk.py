@@ -20,7 +20,10 @@ from servicelens.operators import char_lm, metrics, risk, similarity
 from servicelens.operators.history import (
     SUGGESTED_ATTRIBUTES, attribute_values, change_history, eligible_changes,
 )
+from servicelens.session import scratch_path
+from servicelens.sources.models import load_risk_models, save_risk_models
 from servicelens.sources.requests import parse_requests, with_request_features
+from servicelens.sources.sinks import write_results_json
 from servicelens.sources.tables import read_table
 
 
@@ -51,15 +54,12 @@ def char_lm_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def train_risk_models(spark: SparkSession, tables_dir: str, model_dir: str | None = None
                       ) -> DataFrame:
     """Fit and store every change-risk model; returns one summary row per stored model part."""
-    from servicelens.session import scratch_path
-    from servicelens.sources.models import save_risk_models
-
-    models = fitted_models(spark, tables_dir, feature_text=True)
     path = model_dir or scratch_path(spark, "risk-models")
-    save_risk_models(models, path)
-    lm = spark.read.parquet(f"{path}/language_examples").groupBy("task").agg(
+    save_risk_models(fitted_models(spark, tables_dir, feature_text=True), path)
+    models = load_risk_models(spark, path)
+    lm = models.language.examples.groupBy("task").agg(
         F.count("*").alias("classes"), F.sum("examples").alias("examples"))
-    bayes_rows = spark.read.parquet(f"{path}/bayes_classes").agg(
+    bayes_rows = models.bayes.class_counts.agg(
         F.count("*").alias("classes"), F.sum("n_class").alias("examples")
     ).select(F.lit("bayes").alias("task"), "classes", "examples")
     return bayes_rows.unionByName(lm).withColumn("path", F.lit(path))
@@ -114,9 +114,6 @@ def estimate_change_impact(spark: SparkSession, tables_dir: str, output_dir: str
 
     The answers are also written as one JSON document per request.
     """
-    from servicelens.session import scratch_path
-    from servicelens.sources.sinks import write_results_json
-
     answers = _impact(spark, tables_dir, "test", 5).persist()
     write_results_json(answers, output_dir or scratch_path(spark, "impact-answers"))
     return answers
@@ -133,7 +130,7 @@ def similar_changes(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFra
     return similarity.nearest_changes(requests_of(spark, tables_dir, "test"), hist, k=k)
 
 
-def _suggest_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+def suggest_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = read_table(spark, tables_dir, "api_requests")
     return raw.filter(F.col("endpoint") == "suggest").select(
         "request_seq", F.col("body").alias("description"), F.lit(None).cast("string").alias("id"))
@@ -143,7 +140,7 @@ def similar_texts(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame
     """The k eligible changes with the most similar descriptions, per suggestion request."""
     changes = eligible_changes(read_table(spark, tables_dir, "change_records")).select(
         "change_number", "description")
-    near = similarity.nearest_changes(_suggest_requests(spark, tables_dir), changes, k=k,
+    near = similarity.nearest_changes(suggest_requests(spark, tables_dir), changes, k=k,
                                       with_affinity=False, exclude_self=False)
     return near.select("request_seq", "rank", "change_number", "distance")
 
@@ -163,13 +160,13 @@ def description_char_grams(spark: SparkSession, tables_dir: str) -> DataFrame:
 def suggest_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top values of the five attributes for every description-only request."""
     models = fitted_models(spark, tables_dir)
-    return risk.suggest(models, _suggest_requests(spark, tables_dir))
+    return risk.suggest(models, suggest_requests(spark, tables_dir))
 
 
 def suggestions_to_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Attribute tokens from the best suggestions of every description-only request."""
     models = fitted_models(spark, tables_dir)
-    reqs = _suggest_requests(spark, tables_dir)
+    reqs = suggest_requests(spark, tables_dir)
     return risk.suggestion_features(risk.suggest(models, reqs), reqs)
 
 
@@ -177,7 +174,7 @@ def suggest_change_attributes(spark: SparkSession, tables_dir: str) -> DataFrame
     """Suggestions, then risk and three similar changes from the best suggestions."""
     hist = history_table(spark, tables_dir)
     models = risk.fit_risk_models(hist).persist()
-    reqs = _suggest_requests(spark, tables_dir).persist()
+    reqs = suggest_requests(spark, tables_dir).persist()
     suggestions = risk.suggest(models, reqs).persist()
     tokens = risk.suggestion_features(suggestions, reqs)
     best = suggestions.filter(F.col("rank") == 1).groupBy("request_seq").pivot(

@@ -1,21 +1,23 @@
 """Keyed Parquet tables that take upserts: latest ticket versions and incident counts.
 
-An upsert unions the stored rows with the new ones, resolves each key with
-an idempotent rule (latest version, greatest amount), writes the result to
-the shared checkpoint folder to cut it from its own input, and then
-overwrites the table.  A partitioned table overwrites only the partitions
-the batch touches.  Because the rules are idempotent and order-free,
-merging the same rows again, in any order or in any batches, gives the same
-table.
+A table is a list of stored parts, named by its newest manifest (see
+``versions``).  An upsert adds the new rows as a part of their own and never
+touches the older ones, so a failure at any moment leaves the table as it was.
+Parts of similar size are merged on the way; their number grows with the logarithm
+of the table, and a row is rewritten about as often.  Readers resolve each
+key with the same rule as the merge.  The rules (latest version, greatest amount)
+do not depend on order, so merging the same rows again, in any order or in any
+batches, gives the same table.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from servicelens.functions import row_key
-from servicelens.session import checkpoint_root
+from servicelens.sources import versions
 
 TICKET_COLUMNS = [
     "incident_id", "owner_name", "affected_item", "logical_name", "title", "description",
@@ -26,86 +28,65 @@ TICKET_COLUMNS = [
 PART = "service_part"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")) or (
-        fs.exists(hpath) and len(fs.listStatus(hpath)) > 0)
-
+def latest_versions(rows: DataFrame) -> DataFrame:
+    """One row for each incident: the one received last.
 
-def read_store(spark: SparkSession, path: str) -> DataFrame:
-    """Read a store; partition values stay text exactly as written."""
-    return spark.read.option("basePath", path).parquet(path)
+    Of rows received at the same time the greater one stays, comparing the
+    columns in their fixed order with NULL below every value.
+    """
+    order = [F.desc("received_at"), *[F.desc_nulls_last(c) for c in TICKET_COLUMNS]]
+    place = F.row_number().over(Window.partitionBy("incident_id").orderBy(*order))
+    return rows.withColumn("_place", place).filter("_place = 1").drop("_place")
 
 
-def latest_versions(rows: DataFrame, key: str = "incident_id",
-                    version: str = "received_at") -> DataFrame:
-    """One row per key: the greatest ``version``; exact ties go to the greatest row hash.
+def _read_parts(spark: SparkSession, parts: list[dict]) -> DataFrame:
+    rows = reduce(DataFrame.unionByName, [spark.read.parquet(p["folder"]) for p in parts])
+    return latest_versions(rows) if len(parts) > 1 else rows
 
-    The tie-break depends only on row content, so the result is the same
-    whatever order or batching the rows arrived in.
-    """
-    ranked = rows.withColumn("_h", F.xxhash64(row_key(sorted(rows.columns))))
-    w = Window.partitionBy(key).orderBy(F.desc(version), F.desc("_h"))
-    return ranked.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r", "_h")
 
+def read_store(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of the table's newest version."""
+    stored = versions.latest(spark, path)
+    if stored is None:
+        raise FileNotFoundError(f"no table in {path}")
+    return _read_parts(spark, stored["parts"])
 
-def _replace(spark: SparkSession, merged: DataFrame, path: str, partition_by: str | None,
-             mode: str = "dynamic") -> None:
-    """Cut lineage through the checkpoint folder, then overwrite.
 
-    ``dynamic`` replaces only the partitions present in ``merged``; ``static``
-    replaces the whole table.
-    """
-    checkpoint_root(spark)
-    frozen = merged.checkpoint(eager=True)
-    writer = frozen.write.mode("overwrite")
-    if partition_by:
-        writer = writer.option("partitionOverwriteMode", mode).partitionBy(partition_by)
-    writer.parquet(path)
+def _write_part(rows: DataFrame, path: str, partition_by: str | None = None) -> dict:
+    """Write a part; it takes effect once a manifest names it."""
+    folder = versions.new_folder(path)
+    writer = rows.write.partitionBy(partition_by) if partition_by else rows.write
+    writer.parquet(folder)
+    return {"folder": folder, "rows": rows.sparkSession.read.schema(rows.schema).parquet(folder).count()}
 
 
 def upsert_tickets(spark: SparkSession, batch: DataFrame, path: str) -> None:
-    """Merge ticket rows into the store keyed by incident_id, partitioned by affected_item.
-
-    Only the partitions holding a batch's incidents are read and rewritten.
-    A ticket whose service changed is removed from its old partition because
-    the touched-partition set includes the partitions of its stored version.
-    If that leaves a touched partition without rows, the whole table is
-    rewritten once, since a partition overwrite cannot write an empty
-    partition.
-    """
+    """Merge ticket rows into the table keyed by incident_id, partitioned by service."""
     # Folder names cannot tell an empty service from NULL, so the service also stays a column.
     part = F.coalesce(F.concat(F.lit("s:"), "affected_item"), F.lit("none")).alias(PART)
-    batch = batch.select(*TICKET_COLUMNS, part)
-    if not _exists(spark, path):
-        _replace(spark, latest_versions(batch), path, PART)
+    new = _write_part(latest_versions(batch.select(*TICKET_COLUMNS, part)), path, PART)
+    parts = (versions.latest(spark, path) or {"parts": []})["parts"]
+    if not new["rows"] and parts:
         return
-    stored = read_store(spark, path).select(*TICKET_COLUMNS, PART)
-    ids = batch.select("incident_id").distinct()
-    hit_parts = stored.join(ids, "incident_id", "left_semi").select(PART)
-    touched = batch.select(PART).unionByName(hit_parts).distinct()
-    current = stored.join(touched, PART, "left_semi").select(*TICKET_COLUMNS, PART)
-    checkpoint_root(spark)
-    merged = latest_versions(current.unionByName(batch)).checkpoint(eager=True)
-    emptied = touched.join(merged.select(PART).distinct(), PART, "left_anti")
-    if emptied.limit(1).count() == 0:
-        _replace(spark, merged, path, PART)
-    else:
-        untouched = stored.join(touched, PART, "left_anti")
-        _replace(spark, untouched.unionByName(merged), path, PART, mode="static")
+    # Merge the newest parts as long as the next older one is not much larger than all of them.
+    merged, total = [new], new["rows"]
+    while parts and parts[-1]["rows"] <= 2 * total:
+        total += parts[-1]["rows"]
+        merged.append(parts.pop())
+    if len(merged) > 1:
+        merged = [_write_part(_read_parts(spark, merged), path, PART)]
+    versions.publish(spark, path, {"parts": parts + merged})
 
 
 def upsert_counts(spark: SparkSession, batch: DataFrame, path: str) -> None:
-    """Merge (change_id, amount) rows into the store keyed by change_id.
+    """Merge (change_id, amount) rows into the table keyed by change_id.
 
-    The store keeps the greatest non-null amount seen (``max_amount``, NULL
+    The table keeps the greatest non-null amount seen (``max_amount``, NULL
     while all amounts were NULL); ``amount`` is that value or 0.
     """
     rows = batch.select("change_id", F.col("amount").cast("long").alias("max_amount"))
-    if _exists(spark, path):
+    if versions.latest(spark, path):
         rows = read_store(spark, path).select("change_id", "max_amount").unionByName(rows)
     merged = rows.groupBy("change_id").agg(F.max("max_amount").alias("max_amount")).select(
         "change_id", "max_amount", F.coalesce("max_amount", F.lit(0)).cast("long").alias("amount"))
-    _replace(spark, merged, path, None)
+    versions.publish(spark, path, {"parts": [_write_part(merged, path)]})
