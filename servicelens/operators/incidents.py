@@ -12,8 +12,9 @@ CATEGORY_COLUMNS = ["logical_name", "subcategory", "product_type", "dept", "issu
 
 
 def prepare_incident_text(tickets: DataFrame, text_cols: tuple[str, ...] = ("title", "description"),
-                          flag: str = "sla_breach", service: str = "affected_item") -> DataFrame:
-    """Distinct (incident_id, service, text, label): joined text, flag label.
+                          flag: str = "sla_breach", service: str = "affected_item",
+                          keep: tuple[str, ...] = ()) -> DataFrame:
+    """Distinct (incident_id, service, text, label) and ``keep``: joined text, flag label.
 
     Text is kept byte for byte; a NULL part makes the text NULL.  Exact
     repeated exports collapse; a later version that differs in text or
@@ -24,6 +25,7 @@ def prepare_incident_text(tickets: DataFrame, text_cols: tuple[str, ...] = ("tit
         F.col(service).alias("service"),
         concat_text(list(text_cols)).alias("text"),
         label_from_flag(flag).alias("label"),
+        *keep,
     ).distinct()
 
 

@@ -137,6 +137,16 @@ def suggestion_features(suggestions: DataFrame, requests: DataFrame,
     return joined.select(id_col, F.coalesce(tokens, F.array().cast("array<string>")).alias("features"))
 
 
+def with_best_suggestions(suggestions: DataFrame, requests: DataFrame, id_col: str = "request_seq") -> DataFrame:
+    """The requests (id, description) as if the best suggestions had been their attributes."""
+    best = suggestions.filter(F.col("rank") == 1).groupBy(id_col).pivot("attribute", SUGGESTER_TASKS).agg(F.first("value"))
+    tokens = suggestion_features(suggestions, requests, id_col)
+    return requests.join(tokens, id_col, "left").join(best, id_col, "left").select(
+        id_col, "description", "features", F.lit(None).cast("string").alias("id"), "category",
+        F.col("`assignment.group`").alias("assign_group"), F.col("cordinator").alias("coordinator"),
+        F.lit(None).cast("string").alias("risk"), F.col("model").alias("gl"), F.col("`affected.item`").alias("logical_name"))
+
+
 def suggestion_attributes(suggestions: DataFrame, requests: DataFrame,
                           id_col: str = "request_seq") -> DataFrame:
     """Per request the five attributes in order, each with its values best first."""

@@ -3,15 +3,11 @@
 The pipeline splits text at every character outside [A-Za-z0-9_], lower-cases
 the words, removes English stop words, hashes term counts into buckets,
 weights them by inverse document frequency and fits an L2-penalised
-logistic regression.  Per-service training fits one distributed model per
-service; the fits of different services run as concurrent Spark jobs.
+logistic regression. 
 """
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-from urllib.parse import quote
-
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IDF, HashingTF, SQLTransformer, StopWordsRemover
@@ -63,67 +59,8 @@ def score(model: PipelineModel, df: DataFrame, keep: list[str]) -> DataFrame:
                       F.when(p > 0.5, F.lit(1.0)).otherwise(F.lit(0.0)).alias("prediction"))
 
 
-def service_path(model_dir: str, service: str) -> str:
-    """Folder of one service's model; the name is escaped so any service text is a path."""
-    return f"{model_dir.rstrip('/')}/service={quote(service, safe='')}"
-
-
-def run_parallel(tasks, workers: int = 8):
-    """Run independent Spark actions from a few threads so small jobs overlap."""
-    with ThreadPoolExecutor(max_workers=workers) as pool:
-        return list(pool.map(lambda f: f(), tasks))
-
-
 def area_under_roc(scored: DataFrame, label: str = "label", score_col: str = "probability"):
     """Exact ROC area of a scored table (NULL when one class is missing)."""
     from servicelens.operators.metrics import area_under_roc as exact
 
     return exact(scored, label, score_col).select("auc")
-
-
-def cross_validate(train: DataFrame, grid: dict, folds: int = 2, seed: int = 12345,
-                   elastic_net: float = 0.8, reg_param: float = 0.01):
-    """Grid search over hashed features and iterations by mean held-out ROC area.
-
-    Returns (best num_features, best max_iter, cv_auc, model refitted on all
-    of ``train``).  Fold membership is a hash of the row key, fixed by
-    ``seed``.  Words are hashed once per feature count and IDF is fitted once
-    per fold, so only the regression is refitted per grid cell.  A held-out
-    fold with one class has no ROC area and counts as 0.5.  Ties go to fewer
-    features, then fewer iterations.
-    """
-    from servicelens.functions import row_key, uniform_draw
-    from servicelens.operators.metrics import area_under_roc as exact_auc
-
-    fold = F.floor(uniform_draw(seed, "fold", row_key(["incident_id", "text", "label"])) * folds)
-    train = sized_for_fit(train)
-    words = SQLTransformer(statement=WORDS_SQL).transform(train.withColumn("fold", fold.cast("int")))
-    words = StopWordsRemover(inputCol="words", outputCol="filtered_words").transform(words)
-    results = []
-    for nf in sorted(grid["num_features"]):
-        tf = HashingTF(inputCol="filtered_words", outputCol="tf", numFeatures=nf).transform(words)
-        tf = sized_for_fit(tf.select("label", "fold", "tf"))
-        scores = {it: [] for it in grid["max_iter"]}
-        for f in range(folds):
-            fit_part = tf.filter(F.col("fold") != f)
-            held = tf.filter(F.col("fold") == f)
-            idf = IDF(inputCol="tf", outputCol="features", minDocFreq=5).fit(fit_part)
-            fit_x = sized_for_fit(idf.transform(fit_part))
-            held_x = sized_for_fit(idf.transform(held))
-            for it in sorted(grid["max_iter"]):
-                lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=it,
-                                        regParam=reg_param, elasticNetParam=elastic_net)
-                scored = lr.fit(fit_x).transform(held_x).select(
-                    "label", F.coalesce(F.get(vector_to_array("probability"), 1), F.lit(0.0)).alias("p"))
-                auc = exact_auc(scored, "label", "p").first()["auc"]
-                scores[it].append(0.5 if auc is None else auc)
-            fit_x.unpersist()
-            held_x.unpersist()
-        tf.unpersist()
-        for it, values in scores.items():
-            results.append((-(sum(values) / len(values)), nf, it))
-    best = min(results)
-    cv_auc, nf, it = -best[0], best[1], best[2]
-    refit = text_pipeline(num_features=nf, max_iter=it, reg_param=reg_param,
-                          elastic_net=elastic_net).fit(train)
-    return nf, it, cv_auc, refit

@@ -28,6 +28,12 @@ def parse_change_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exports.parse_change_export(read_table(spark, tables_dir, "change_export_lines")).rows
 
 
+def load_labelled_csv(spark: SparkSession, tables_dir: str, text_col: str = "DESCRIPTION",
+                      count_col: str = "count_day_90") -> DataFrame:
+    """Any text column of the change export with a binary label from a count column."""
+    return exports.labelled_texts(read_table(spark, tables_dir, "change_export_lines"), text_col, count_col)
+
+
 def change_export_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exports.parse_change_export(read_table(spark, tables_dir, "change_export_lines")).quarantine
 

@@ -8,15 +8,18 @@ label, probability and prediction.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from servicelens.functions import row_key
-from servicelens.operators import incidents, metrics, sampling, text_models
+from servicelens.functions import row_key, uniform_draw
+from servicelens.operators import incidents, metrics, sampling, service_models
 from servicelens.session import scratch_path
+from servicelens.sources import versions
+from servicelens.sources.models import load_pipeline, load_model_table, save_pipeline, save_model_table
+from servicelens.sources.sinks import write_predictions_csv
 from servicelens.sources.tables import read_table
 
 ROW_KEY = ["incident_id", "service", "text", "label"]
@@ -92,151 +95,128 @@ def train_sla_models(spark: SparkSession, tables_dir: str, model_dir: str | None
                      evaluate_on: str = "test") -> DataFrame:
     """Fit, save and evaluate one breach model per service; returns the report.
 
-    Split counts come from one aggregation over all services; services
-    lacking a class are reported as skipped.  Fits run as concurrent jobs.
+    The tickets are read once for all services.  Services lacking a class are
+    reported as skipped.
     """
     model_dir = model_dir or scratch_path(spark, "sla-models")
     rows = sla_training_rows(prepared_text(spark, tables_dir)).persist()
+
+    def number(split: str, label: int) -> F.Column:
+        return F.count_if((F.col("split") == split) & (F.col("label") == label))
+
     counts = rows.groupBy("service").agg(
-        F.count_if((F.col("split") == "train") & (F.col("label") == 1)).alias("train_positive"),
-        F.count_if((F.col("split") == "train") & (F.col("label") == 0)).alias("train_negative"),
-        F.count_if((F.col("split") == "test") & (F.col("label") == 1)).alias("test_positive"),
-        F.count_if((F.col("split") == "test") & (F.col("label") == 0)).alias("test_negative"),
-    ).persist()
-    trainable = [r["service"] for r in counts.filter(
-        (F.col("train_positive") > 0) & (F.col("train_negative") > 0)).select("service").collect()]
-
-    def fit(service: str):
-        def task():
-            train = text_models.sized_for_fit(
-                rows.filter((F.col("service") == service) & (F.col("split") == "train")))
-            model = text_models.text_pipeline().fit(train)
-            train.unpersist()
-            model.write().overwrite().save(text_models.service_path(model_dir, service))
-            return service
-        return task
-
-    text_models.run_parallel([fit(s) for s in trainable])
-    scored = score_with_models(spark, rows.filter(
-        F.col("split") == "test") if evaluate_on == "test" else rows, model_dir, trainable)
+        number("train", 1).alias("train_positive"), number("train", 0).alias("train_negative"),
+        number("test", 1).alias("test_positive"), number("test", 0).alias("test_negative"))
+    trainable = counts.filter("train_positive > 0 and train_negative > 0").select("service")
+    train = rows.filter(F.col("split") == "train").join(trainable, "service", "left_semi")
+    folder = save_model_table(service_models.fit_service_models(train), model_dir)
+    models = load_model_table(spark, model_dir)
+    scored = service_models.score_rows(rows.filter("split = 'test'") if evaluate_on == "test" else rows, models)
     result = metrics.binary_metrics(scored, "label", "prediction", ["service"]).select(
         "service", "accuracy", "precision", "recall")
-    trained = spark.createDataFrame([(s,) for s in trainable], "service string").withColumn(
-        "status", F.lit("trained"))
+    trained = models.select("service", F.lit("trained").alias("status"))
     report = (
         counts.join(trained, "service", "left").join(result, "service", "left")
         .select("service", F.coalesce("status", F.lit("skipped")).alias("status"),
                 "train_positive", "train_negative", "test_positive", "test_negative",
                 "accuracy", "precision", "recall")
-    )
-    report = report.persist()
-    report.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("service").json(f"{model_dir}/report")
-    report.write.mode("overwrite").parquet(f"{model_dir}/services")
+    ).persist()
+    report.write.partitionBy("service").json(f"{folder}-report")
     return report
 
 
-def trained_services(spark: SparkSession, model_dir: str) -> list[str]:
-    report = spark.read.parquet(f"{model_dir}/services")
-    return [r["service"] for r in report.filter(F.col("status") == "trained").select("service").collect()]
-
-
-def score_with_models(spark: SparkSession, rows: DataFrame, model_dir: str,
-                      services: list[str]) -> DataFrame:
-    """Score each service's rows with its saved model; services without a model give no rows."""
-    keep = ["incident_id", "service", "text", "label"]
-    parts = []
-    for service in services:
-        model = PipelineModel.load(text_models.service_path(model_dir, service))
-        parts.append(text_models.score(model, rows.filter(F.col("service") == service), keep))
-    if not parts:
-        return spark.createDataFrame([], "incident_id string, service string, text string, "
-                                         "label double, probability double, prediction double")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def score_sla_breach(spark: SparkSession, tables_dir: str, model_dir: str | None = None,
-                     output_dir: str | None = None) -> DataFrame:
-    """Score every prepared incident with its service's saved model and write a CSV folder.
-
-    Without ``model_dir`` the models are trained first into a new folder.
-    """
+def service_models_for(spark: SparkSession, tables_dir: str, model_dir: str | None) -> DataFrame:
+    """The stored breach models of ``model_dir``; without it they are trained first into a new folder."""
     if model_dir is None:
         model_dir = scratch_path(spark, "sla-models")
         train_sla_models(spark, tables_dir, model_dir)
-    services = trained_services(spark, model_dir)
-    rows = prepared_text(spark, tables_dir).persist()
-    scored = score_with_models(spark, rows, model_dir, services)
-    out = output_dir or scratch_path(spark, "sla-scores")
-    from servicelens.sources.sinks import write_predictions_csv
+    return load_model_table(spark, model_dir)
+
 
-    write_predictions_csv(scored, out)
+def score_sla_breach(spark: SparkSession, tables_dir: str, model_dir: str | None = None,
+                     output_dir: str | None = None) -> DataFrame:
+    """Score every prepared incident with its service's saved model and write a CSV folder."""
+    models = service_models_for(spark, tables_dir, model_dir)
+    scored = service_models.score_rows(prepared_text(spark, tables_dir), models).persist()
+    write_predictions_csv(scored, output_dir or scratch_path(spark, "sla-scores"))
     return scored.select("incident_id", "service", "label", "probability", "prediction")
 
 
 def preview_breach_predictions(spark: SparkSession, tables_dir: str, n: int = 20,
                                positive_only: bool = True, model_dir: str | None = None) -> DataFrame:
     """The first n scored incidents (predicted breaches only by default) by incident ID and text."""
-    if model_dir is None:
-        model_dir = scratch_path(spark, "sla-models")
-        train_sla_models(spark, tables_dir, model_dir)
-    scored = score_with_models(spark, prepared_text(spark, tables_dir), model_dir,
-                               trained_services(spark, model_dir))
+    scored = service_models.score_rows(prepared_text(spark, tables_dir), service_models_for(spark, tables_dir, model_dir))
     if positive_only:
         scored = scored.filter(F.col("prediction") == 1.0)
     return scored.orderBy("incident_id", "text").limit(n).select(
         "incident_id", "service", "label", "probability", "prediction")
 
 
-def tune_text_classifier(spark: SparkSession, tables_dir: str, model_dir: str | None = None,
-                         grid: dict | None = None) -> DataFrame:
+def incident_breach_scores_by_priority(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Observed breach rate and mean predicted probability for each service and priority.
+
+    Where the two differ, the breach models are off for tickets of that priority.
+    """
+    models = service_models_for(spark, tables_dir, model_dir)
+    rows = incidents.prepare_incident_text(read_table(spark, tables_dir, "incident_tickets"), keep=("priority",))
+    breaches = F.count_if(F.col("label") == 1)
+    return service_models.score_rows(rows, models, "left").groupBy("service", "priority").agg(
+        F.count("*").alias("tickets"), breaches.alias("breaches"), (breaches / F.count("*")).alias("breach_rate"),
+        F.avg("probability").alias("mean_probability"))
+
+
+def tune_text_classifier(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
     """Per service, the hashed-feature count and iteration limit with the best 2-fold AUC."""
-    grid = grid or {"num_features": [200, 500], "max_iter": [100, 200]}
     model_dir = model_dir or scratch_path(spark, "tuned-models")
-    rows = sla_training_rows(prepared_text(spark, tables_dir)).persist()
-    train = rows.filter(F.col("split") == "train")
-    both = [r["service"] for r in train.groupBy("service").agg(
-        F.count_if(F.col("label") == 1).alias("p"), F.count_if(F.col("label") == 0).alias("n")
-    ).filter((F.col("p") > 0) & (F.col("n") > 0)).select("service").collect()]
+    prepared = prepared_text(spark, tables_dir)
+    both = prepared.groupBy("service").agg(F.min("label").alias("lo"), F.max("label").alias("hi")).filter("lo < hi")
+    train = sla_training_rows(prepared).filter("split = 'train'").join(both, "service", "left_semi")
+    save_model_table(service_models.tune_service_models(train), model_dir)
+    return load_model_table(spark, model_dir).select("service", "num_features", "max_iter", "cv_auc")
 
-    def tune(service: str):
-        def task():
-            part = train.filter(F.col("service") == service)
-            nf, it, auc, model = text_models.cross_validate(part, grid)
-            model.write().overwrite().save(text_models.service_path(model_dir, service))
-            return (service, int(nf), int(it), float(auc))
-        return task
 
-    results = text_models.run_parallel([tune(s) for s in both], workers=8)
-    return spark.createDataFrame(results, "service string, num_features int, max_iter int, cv_auc double")
+def _with_rates(rows: DataFrame, counts: DataFrame, overall: float) -> DataFrame:
+    """Adds the counted breach rate of each category, drawn towards the overall rate."""
+    for column in incidents.CATEGORY_COLUMNS:
+        own = counts.filter(F.col("column") == column).select(F.col("value").alias(column), "breaches", "rows")
+        rate = (F.coalesce("breaches", F.lit(0.0)) + RATE_PRIOR_ROWS * overall) / (F.coalesce("rows", F.lit(0)) + RATE_PRIOR_ROWS)
+        rows = rows.join(own, column, "left").withColumn(f"{column}_rate", rate).drop("breaches", "rows")
+    return rows
 
 
 def train_category_predictor(spark: SparkSession, tables_dir: str, model_dir: str | None = None
                              ) -> DataFrame:
     """Decision tree over the prepared categorical columns; returns held-out metrics.
 
-    Each category is replaced by its breach rate on the training rows, drawn
-    towards the overall rate where it has few, so a column may have any number
-    of values.  Unseen values get the overall rate.  The split is a seeded 0.8.
+    Each category is replaced by its breach rate, drawn towards the overall rate
+    where it has few rows, so a column may have any number of values.  Unseen values
+    get the overall rate.  Half of the training rows give the rates and the other
+    half the tree, so that no row's own label is among its features.  The split is a
+    seeded 0.8.  The rates are stored with the tree; ``score_categories`` applies both.
     """
+    model_dir = model_dir or scratch_path(spark, "category-model")
     rows = incidents.prepare_incident_categories(read_table(spark, tables_dir, "incident_tickets"))
     key = row_key(["incident_id"] + incidents.CATEGORY_COLUMNS + ["label"])
-    rows = sampling.random_split(rows, key, 0.8, 12345).persist()
+    rows = sampling.random_split(rows, key, 0.8, 12345).withColumn("counts", uniform_draw(12345, "rates", key) < 0.5).persist()
     train = rows.filter(F.col("side") == "train")
-    overall = train.agg(F.avg("label")).first()[0] or 0.0
-    rates = []
-    for column in incidents.CATEGORY_COLUMNS:
-        rate = (F.sum("label") + RATE_PRIOR_ROWS * overall) / (F.count("*") + RATE_PRIOR_ROWS)
-        rates.append(f"{column}_rate")
-        rows = rows.join(train.groupBy(column).agg(rate.alias(rates[-1])), column, "left")
-    rows = rows.fillna(overall, rates)
-    pipe = Pipeline(stages=[
-        VectorAssembler(inputCols=rates, outputCol="features"),
-        DecisionTreeClassifier(featuresCol="features", labelCol="label", maxDepth=8, seed=12345),
-    ])
-    model = pipe.fit(rows.filter(F.col("side") == "train"))
-    if model_dir:
-        model.write().overwrite().save(model_dir)
-    return metrics.binary_metrics(model.transform(rows.filter(F.col("side") == "test")), "label", "prediction")
+    counted = train.filter("counts")
+    overall = counted.agg(F.avg("label")).first()[0] or 0.0
+    values = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in incidents.CATEGORY_COLUMNS]))
+    counts = counted.select(values.alias("c"), "label").groupBy("c.column", "c.value").agg(
+        F.sum("label").alias("breaches"), F.count("*").alias("rows"), F.lit(overall).alias("overall"))
+    folder = versions.new_folder(model_dir)
+    counts.write.parquet(f"{folder}/rates")
+    save_pipeline(Pipeline(stages=[
+        VectorAssembler(inputCols=[f"{c}_rate" for c in incidents.CATEGORY_COLUMNS], outputCol="features"),
+        DecisionTreeClassifier(featuresCol="features", labelCol="label", maxDepth=8, minInstancesPerNode=20, seed=12345),
+    ]).fit(_with_rates(train.filter("not counts"), spark.read.parquet(f"{folder}/rates"), overall)), f"{folder}/tree")
+    versions.publish(spark, model_dir, {"folder": folder})
+    return metrics.binary_metrics(score_categories(spark, rows.filter("side = 'test'"), model_dir), "label", "prediction")
+
+
+def score_categories(spark: SparkSession, rows: DataFrame, model_dir: str) -> DataFrame:
+    """Predictions for prepared categorical rows by the newest stored rates and tree."""
+    folder = versions.latest(spark, model_dir)["folder"]
+    counts = spark.read.parquet(f"{folder}/rates")
+    overall = counts.agg(F.coalesce(F.max("overall"), F.lit(0.0))).first()[0]
+    return load_pipeline(f"{folder}/tree").transform(_with_rates(rows, counts, overall))

@@ -176,21 +176,9 @@ def suggest_change_attributes(spark: SparkSession, tables_dir: str) -> DataFrame
     models = risk.fit_risk_models(hist).persist()
     reqs = suggest_requests(spark, tables_dir).persist()
     suggestions = risk.suggest(models, reqs).persist()
-    tokens = risk.suggestion_features(suggestions, reqs)
-    best = suggestions.filter(F.col("rank") == 1).groupBy("request_seq").pivot(
-        "attribute", [name for name, _, _, _ in SUGGESTED_ATTRIBUTES]).agg(F.first("value"))
-    enriched = (
-        reqs.join(tokens, "request_seq", "left").join(best, "request_seq", "left")
-        .select("request_seq", "description", "features", "id",
-                F.col("`category`").alias("category"),
-                F.col("`assignment.group`").alias("assign_group"),
-                F.col("`cordinator`").alias("coordinator"),
-                F.lit(None).cast("string").alias("risk"),
-                F.col("`model`").alias("gl"),
-                F.col("`affected.item`").alias("logical_name"))
-    ).persist()
+    enriched = risk.with_best_suggestions(suggestions, reqs).persist()
     scored = risk.change_risk(models, enriched)
-    near = similarity.nearest_changes(enriched, hist, k=3, exclude_self=False)
+    near = similarity.nearest_changes(enriched, hist, k=3, exclude_self=False, empty_values=True)
     related = similarity.related_array(near)
     attrs = risk.suggestion_attributes(suggestions, reqs)
     empty = F.array().cast("array<struct<rank:int,change_number:string,distance:double,score:double>>")

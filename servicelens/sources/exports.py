@@ -54,6 +54,22 @@ def parse_change_export(lines: DataFrame) -> Parsed:
     return _split(staged, F.size("f") == 5, rows, "not five comma-separated fields")
 
 
+def labelled_texts(lines: DataFrame, text_col: str = "DESCRIPTION", count_col: str = "count_day_90",
+                   header: str = CHANGE_EXPORT_HEADER) -> DataFrame:
+    """(text, label) of comma-separated lines without quoting, for training a text classifier.
+
+    The columns are looked up in ``header``; a name that it lacks is an error.
+    Header lines are skipped wherever they occur, and lines with another number of
+    fields are left out.  The text stays as written, but an empty field or
+    'null' gives NULL.  The label is 1.0 where the count is above 0.
+    """
+    names = header.split(",")
+    text, count = names.index(text_col), names.index(count_col)
+    fields = lines.filter(F.col("line") != header).select(F.split("line", ",", -1).alias("f")).filter(F.size("f") == len(names))
+    value = F.col("f")[text]
+    return fields.select(F.when(~value.isin("", "null"), value).alias("text"), label_from_count(F.col("f")[count]).alias("label"))
+
+
 def _finite(x: Column) -> Column:
     return x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))
 

@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from servicelens.functions import label_from_count
-from servicelens.sources.exports import INCIDENT_EXPORT_FIELDS
+from servicelens.sources.exports import INCIDENT_EXPORT_FIELDS, labelled_texts
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -31,12 +30,10 @@ def read_change_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def read_labelled_csv(spark: SparkSession, path: str, text_col: str = "DESCRIPTION",
                       count_col: str = "count_day_90") -> DataFrame:
-    """(text, label) of a change export: any text column, and label 1.0 where the count is above 0.
-
-    Fields are read as text, so that a text of digits stays as written.
-    """
-    rows = (spark.read.option("header", True).option("nullValue", "null").option("quote", "\u0000").csv(path))
-    return rows.select(F.col(text_col).alias("text"), label_from_count(count_col).alias("label"))
+    """(text, label) of export files that begin with a header; see ``exports.labelled_texts``."""
+    lines = read_lines(spark, path)
+    first = lines.first()
+    return labelled_texts(lines, text_col, count_col, first["line"] if first else f"{text_col},{count_col}")
 
 
 INCIDENT_TSV_SCHEMA = T.StructType(
