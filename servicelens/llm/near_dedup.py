@@ -3,15 +3,15 @@
 Texts with equal shingle sets form one class, so exact copies never meet in
 pairs.  Within a band bucket every class is first compared with a central
 one only.  After the links so found are joined to components, classes of a bucket
-that lie in different components are compared as well, so no candidate that
-could still join two components is left out.
+that lie in different components are compared as well if they differ from the
+centre in common shingles, which all pairs that could still join two components do.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
@@ -23,8 +23,8 @@ from servicelens.llm.components import components
 BANDS, ROWS = 32, 5
 #: Shingles that one block of the MinHash computation covers.
 BLOCK = 2048
-#: A shingle is rare if at most so many classes of the open buckets have it.
-RARE = 24
+#: Texts whose shingle sets a task holds at once.
+SLICE = 500
 
 _random = np.random.default_rng(20_240_229)
 _FACTORS = (_random.integers(0, 2**32, BANDS * ROWS, np.uint32) | np.uint32(1))[:, None]
@@ -58,13 +58,17 @@ def band_keys(hashes: np.ndarray) -> np.ndarray:
 
 def _signed(docs: DataFrame, words_each: int) -> DataFrame:
     def run(batches):
-        for batch in batches:
-            sets = [shingles(t.as_py() or b"", words_each) for t in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([
-                batch.column(0), pa.array(map(len, sets), pa.int64()),
-                pa.array([xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets], pa.binary()),
-                pa.array([band_keys(s) if len(s) else None for s in sets], pa.list_(pa.int64()))],
-                names=["id", "n_shingles", "set_key", "bands"])
+        for whole in batches:
+            for at in range(0, whole.num_rows, SLICE):
+                batch = whole.slice(at, SLICE)
+                rows = []
+                for text in batch.column(1):
+                    found = shingles(text.as_py() or b"", words_each)
+                    rows.append((len(found), *((xxh3_128_digest(found.tobytes()), band_keys(found)) if len(found) else (None, None))))
+                sizes, keys, bands = zip(*rows)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
+                    names=["id", "n_shingles", "set_key", "bands"])
 
     return docs.select("id", F.col("text").cast("binary")).mapInArrow(
         run, "id long, n_shingles long, set_key binary, bands array<long>")
@@ -73,8 +77,8 @@ def _signed(docs: DataFrame, words_each: int) -> DataFrame:
 def _sets(docs: DataFrame, words_each: int) -> DataFrame:
     def run(batches):
         for whole in batches:
-            for at in range(0, whole.num_rows, 500):
-                batch = whole.slice(at, 500)
+            for at in range(0, whole.num_rows, SLICE):
+                batch = whole.slice(at, SLICE)
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0),
                     pa.array([shingles(t.as_py() or b"", words_each).view(np.int64) for t in batch.column(1)],
@@ -110,40 +114,46 @@ def _with_centres(members: DataFrame) -> DataFrame:
 
 
 def _open_pairs(members: DataFrame, found: DataFrame, docs: DataFrame, words_each: int, percent: int) -> DataFrame:
-    """Pairs (a, b) of classes whose buckets hold several components and that may still be similar.
+    """Pairs (a, b) of classes in different components that share a centre and may still be similar.
 
-    An upper bound of the intersection leaves out most pairs of large groups:
-    the shared rare shingles, which are counted, and the frequent ones
-    of the class that has fewer.  Pairs without a shared rare shingle need a
-    common bucket and enough frequent shingles on both sides.
+    At least one of them, say a, is not similar to the centre c.  Then a and b
+    differ from c in common shingles, and in more than half of those in which b differs
+    (corrected for the sizes of b and c): else b would be no nearer to a than c is.
+    So one of these is among b's rarest differences.  Edited copies mostly
+    differ from the original in shingles of their own, which join with nothing.
     """
     rows = members.join(found, F.col("id") == F.col("node"), "left").select(
-        "band", "id", F.coalesce("component", "id").alias("component"))
+        "band", "id", "centre", F.coalesce("component", "id").alias("component"))
     mixed = rows.groupBy("band").agg(F.min("component").alias("lo"), F.max("component").alias("hi"),
                                      F.count("*").alias("n")).filter("lo < hi and n > 2")
-    rows = stored(rows.join(mixed, "band", "left_semi").select("band", "id", "component"), "open-buckets")
-    ids = stored(rows.select("id", "component").distinct(), "open-ids")
-    sets = stored(_sets(join_sized(docs, ids.select("id"), "id", max_rows=1_000_000), words_each), "open-sets")
-    hashes = sets.select("id", F.explode("hashes").alias("hash"))
-    counted = stored(hashes.join(hashes.groupBy("hash").agg(F.count("*").alias("often")), "hash"), "open-shingles")
-    sizes = stored(counted.groupBy("id").agg(F.count("*").alias("n"), F.count_if(F.col("often") > RARE).alias("frequent"))
-                   .join(ids, "id"), "open-sizes")
-
-    def enough(shared) -> Column:
-        return (100 + percent) * shared >= percent * (F.col("na") + F.col("nb"))
-
-    least = F.least("fa", "fb")
-    a, b = ("a", "na", "fa", "ca"), ("b", "nb", "fb", "cb")
-    rare = counted.filter(F.col("often").between(2, RARE)).select("hash", "id")
-    shared = (rare.toDF("hash", "a").join(rare.toDF("hash", "b"), "hash").filter("a < b")
-              .groupBy("a", "b").agg(F.count("*").alias("rare")))
-    by_rare = shared.join(sizes.toDF(*a), "a").join(sizes.toDF(*b), "b").filter(
-        (F.col("ca") != F.col("cb")) & enough(least + F.col("rare")))
-    able = rows.select("band", "id").join(sizes.filter(100 * F.col("frequent") >= percent * F.col("n")), "id")
-    able = able.select("band", "id", "n", "frequent", "component")
-    by_band = able.toDF("band", *a).join(able.toDF("band_b", *b), (F.col("band") == F.col("band_b")) & (F.col("a") < F.col("b"))
-                                         & (F.col("ca") != F.col("cb")) & enough(least))
-    return by_rare.select("a", "b").unionByName(by_band.select("a", "b")).distinct()
+    near = stored(rows.join(mixed, "band", "left_semi").select("id", "centre", "component").distinct(), "open-members")
+    ids = stored(near.select(F.explode(F.array("id", "centre")).alias("id")).distinct(), "open-ids")
+    sets = stored(_sets(join_sized(docs, ids, "id", max_rows=1_000_000), words_each), "open-sets")
+
+    centres = near.filter("id = centre").select("centre", F.col("component").alias("centre_component"))
+    own = near.filter("id <> centre").join(centres, "centre").join(sets.toDF("id", "x"), "id").join(sets.toDF("centre", "y"), "centre")
+    differences = F.concat(F.array_except("x", "y"), F.array_except("y", "x"))
+    # The number of common differences is above (differences + (100 - percent) / (100 + percent) * (size of c - size of b)) / 2.
+    least = F.floor(((100 + percent) * F.col("differ") + (100 - percent) * (F.size("y") - F.size("x"))) / (2 * (100 + percent))) + 1
+    listed = stored(own.withColumn("differences", differences).withColumn("differ", F.size("differences")).select(
+        "centre", "id", "component", (F.col("component") != F.col("centre_component")).alias("apart"), "differ",
+        F.size("x").alias("size"), (F.col("differ") - least + 1).alias("prefix"), F.explode("differences").alias("hash")),
+        "open-differences")
+    often = listed.groupBy("centre", "hash").agg(F.count("*").alias("often")).filter("often > 1")
+    # Differences that no other member has come first in the order and need no place of their own.
+    shared = listed.join(often, ["centre", "hash"]).withColumn("from_end", F.row_number().over(
+        Window.partitionBy("centre", "id").orderBy(F.desc("often"), F.desc("hash"))))
+    shared = stored(shared.withColumn("place", F.col("differ") - F.col("from_end") + 1), "open-shared")
+
+    def side(name: str) -> DataFrame:
+        return shared.select("centre", "hash", *[F.col(c).alias(f"{c}_{name}") for c in (
+            "id", "component", "apart", "differ", "size", "prefix", "place", "from_end")])
+
+    limit = (100 - percent) / (100 + percent) * (F.col("size_a") + F.col("size_b")) + 1e-6
+    enough = 2 * F.least("from_end_a", "from_end_b") >= F.col("differ_a") + F.col("differ_b") - limit
+    pairs = side("a").filter("apart_a").join(side("b").filter("place_b <= prefix_b"), ["centre", "hash"]).filter(
+        (F.col("component_a") != F.col("component_b")) & enough)
+    return pairs.select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

@@ -44,6 +44,26 @@ def test_near_duplicates(docs, rows, none):
     assert near_dedup.near_duplicates(none).count() == 0
 
 
+def test_large_group_around_the_limit(spark):
+    """Edited copies of one text, most of them just below or above the similarity that links them."""
+    r = random.Random(11)
+    original = [f"w{i}" for i in range(120)]
+    texts = []
+    for i in range(260):
+        copy = list(original)
+        for _ in range(r.randint(4, 15)):
+            at = r.randrange(len(copy))
+            copy[at:at + r.choice((0, 1, 1, 1))] = [r.choice((f"n{r.randrange(4000)}", f"m{r.randrange(6)}"))]
+        texts.append(copy)
+        if i % 9 == 0:
+            texts.append([w if r.random() > 0.02 else "z" for w in copy])
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts)]
+    want = plain.near_groups(rows, 2, 80)
+    assert len({c for _, c in want.values()}) > 20
+    got = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), words_each=2).collect()
+    assert {g.doc_id: (g.n_shingles, g.component_id) for g in got} == want
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(50, 51), (51, 50)], "a long, b long")
     assert {(r.node, r.component) for r in components(links).collect()} == {(i, 0) for i in range(41)} | {(50, 50), (51, 50)}
