@@ -32,6 +32,8 @@ __all__ = [
     "uniform_draw",
     "row_key",
     "code_point_length",
+    "utc_date",
+    "utc_day",
 ]
 
 # Boundary symbol that pads texts for the character language models (U+FFFF).
@@ -178,3 +180,13 @@ def uniform_draw(seed: int, stage: str, key: Column) -> Column:
 def code_point_length(c: Column | str) -> Column:
     """Number of characters (code points), 0 for NULL."""
     return F.coalesce(F.char_length(_col(c)), F.lit(0))
+
+
+def utc_day(time: Column | str) -> Column:
+    """Days since 1970 in UTC, whatever the session's time zone is."""
+    return F.floor(F.unix_seconds(_col(time)) / 86_400)
+
+
+def utc_date(time: Column | str) -> Column:
+    """The calendar day of a time in UTC."""
+    return F.date_from_unix_date(utc_day(time).cast("int"))

@@ -32,7 +32,3 @@ def replicate(df: DataFrame, name: str, blocks: int) -> DataFrame:
     if blocks == 1:
         return df.withColumn(name, F.lit(0))
     return df.withColumn(name, F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-
-
-def default_parallelism(df: DataFrame) -> int:
-    return max(1, df.sparkSession.sparkContext.defaultParallelism)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from servicelens.functions import HISTORY_TOKEN_PREFIXES, prefixed_tokens
+from servicelens.functions import HISTORY_TOKEN_PREFIXES, prefixed_tokens, utc_date
 
 CHANGE_ATTRIBUTE_COLUMNS = [
     "category", "assign_dept", "coord_dept", "risk_assessment", "gl_number",
@@ -105,14 +105,14 @@ def incidents_near_change(change_records: DataFrame, incidents: DataFrame, days:
         eligible_changes(change_records)
         .filter(F.col("latest_impl_end").isNotNull() & F.col("logical_name").isNotNull())
         .select("change_number", F.col("logical_name").alias("ci"),
-                F.to_date("latest_impl_end").alias("end_day"))
+                utc_date("latest_impl_end").alias("end_day"))
     )
     # One row per (CI, incident) with its distinct open days: a small set,
     # and the hot CI spreads over many incidents, hence over many tasks.
     per_incident = (
         incidents.filter(F.col("logical_name").isNotNull() & F.col("open_time").isNotNull())
         .groupBy(F.col("logical_name").alias("ci"), "incident_id")
-        .agg(F.array_distinct(F.collect_list(F.to_date("open_time"))).alias("days"))
+        .agg(F.array_distinct(F.collect_list(utc_date("open_time"))).alias("days"))
     )
     sign = 1 if direction == "before" else -1
 

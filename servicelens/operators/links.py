@@ -8,19 +8,12 @@ days.  Only the last change of each day is carried on to later days.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from servicelens.functions import utc_day
 from servicelens.operators.history import eligible_changes
 
-SECONDS_A_DAY = 86_400
-
-
-def utc_day(time: Column | str) -> Column:
-    """Days since 1970 in UTC, whatever the session's time zone is."""
-    return F.floor(F.unix_seconds(time) / SECONDS_A_DAY)
-
-
 def last_change_before(incidents: DataFrame, change_records: DataFrame, days: int = 30) -> DataFrame:
     """(incident_id, change_number, days): the last eligible change completed on the incident's CI.
 

@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from servicelens.functions import utc_day
 from servicelens.operators.bayes import BayesModel, bayes_score
-from servicelens.operators.links import utc_day
 from servicelens.operators.metrics import global_positions
 
 

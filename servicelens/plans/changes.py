@@ -36,11 +36,6 @@ def build_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def merged_incident_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per listed change ID with its resolved amount."""
-    return history.merge_counts(read_table(spark, tables_dir, "change_incident_counts"))
-
-
 def bayes_model_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fitted Bayes change model as one table of (result, feature, n, n_class)."""
     return history_model(spark, tables_dir).table()
@@ -56,13 +51,6 @@ def accepted_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_requests(read_table(spark, tables_dir, "api_requests")).accepted
 
 
-def impact_requests(spark: SparkSession, tables_dir: str,
-                    endpoint: str = "test") -> DataFrame:
-    """Accepted requests of one endpoint with their attribute tokens."""
-    accepted = accepted_requests(spark, tables_dir).filter(F.col("endpoint") == endpoint)
-    return accepted.join(request_features(accepted), "request_seq")
-
-
 def parsed_api_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed request rows of the accepted requests."""
     return accepted_requests(spark, tables_dir)
@@ -95,7 +83,7 @@ def score_open_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
         "change_number", "features"
     )
     scores = bayes.bayes_confidence(model, candidates, id_col="change_number")
-    return scores.orderBy(F.desc("confidence"), F.asc("change_number"))
+    return scores.orderBy(F.desc(F.round("confidence", 9)), F.asc("change_number"))
 
 
 def bayes_fit_recent(spark: SparkSession, tables_dir: str, capacity: int = 1000) -> DataFrame:

@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from servicelens.functions import label_from_count
+from servicelens.functions import label_from_count, utc_date
 from servicelens.operators import bayes
 from servicelens.sources import store
 from servicelens.sources.requests import parse_requests
@@ -52,3 +52,13 @@ def test_newest_of_many_batches(spark, tmp_path):
     rows = spark.range(11).select(F.col("id").alias("n"), F.concat(F.lit(""), F.col("id")).alias("batch_id"))
     rows.write.parquet(str(tmp_path / "model"))
     assert [r.n for r in latest_snapshot(spark, str(tmp_path)).collect()] == [10]
+
+
+def test_days_are_counted_in_utc(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    late = spark.sql("SELECT timestamp_seconds(86400 * 10 - 1) AS t")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        assert late.select(utc_date("t")).first()[0] == dt.date(1970, 1, 10)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
