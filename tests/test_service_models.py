@@ -4,7 +4,6 @@ import numpy as np
 import pytest
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import functions as F
 
 from servicelens.operators import incidents as incident_rows
 from servicelens.operators import metrics, service_models
