@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from servicelens.session import checkpoint_root
 
+#: Blocks of a running rate that one task sums in order.
+BLOCKS_PER_STRETCH = 10_000
+
 
 def _c(x: Column | str) -> Column:
     return F.col(x) if isinstance(x, str) else x
@@ -75,26 +78,22 @@ def confusion_mean_probability(df: DataFrame, label: str, prediction: str,
 def _auc_from_points(points: DataFrame, group: Sequence[str], order_col: str) -> DataFrame:
     """AUC from per-point (pos, neg) counts, points ordered ascending by ``order_col``.
 
-    Points are distinct scores or score bins; each point is a tie.  The
-    window runs per group over points, which were aggregated first, so its
-    size is bounded by the number of distinct scores, not by rows.  Without
-    groups the points are cut into ranges of the order, and a second window
-    over one row per range adds the negatives of the ranges below.
+    Points are distinct scores or score bins; each point is a tie.  They are
+    cut into ranges of (group, order), so that no task holds all scores of a
+    large group.  A second window over one row per group and range adds the
+    negatives of the ranges below.
     """
     def below(*part: str, order: str) -> Column:
         w = Window.partitionBy(*part).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
         return F.coalesce(F.sum("neg").over(w), F.lit(0))
 
-    part = list(group)
-    if not group:
-        n = max(1, points.sparkSession.sparkContext.defaultParallelism)
-        points = points.repartitionByRange(n, order_col).withColumn("range", F.spark_partition_id())
-        part = ["range"]
+    n = max(1, points.sparkSession.sparkContext.defaultParallelism)
+    points = points.repartitionByRange(n, *group, order_col).withColumn("range", F.spark_partition_id())
+    part = [*group, "range"]
     sums = points.withColumn("neg_below", below(*part, order=order_col)).groupBy(*part).agg(
         F.sum("pos").alias("pos"), F.sum("neg").alias("neg"),
         F.sum(F.col("pos") * (F.col("neg_below") + F.col("neg") * 0.5)).alias("wins"))
-    if not group:
-        sums = sums.withColumn("wins", F.col("wins") + F.col("pos") * below(order="range"))
+    sums = sums.withColumn("wins", F.col("wins") + F.col("pos") * below(*group, order="range"))
     per_group = sums.groupBy(*group).agg(
         F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"), F.sum("wins").alias("wins"))
     auc = F.when((F.col("positives") > 0) & (F.col("negatives") > 0),
@@ -119,14 +118,14 @@ def area_under_roc(df: DataFrame, label: Column | str, score: Column | str,
 def area_under_roc_binned(df: DataFrame, label: Column | str, score: Column | str,
                           group: Sequence[str] = (), bins: int = 1000) -> DataFrame:
     """ROC area from at most ``bins`` bins of consecutive distinct scores per group."""
-    points = _score_points(df, label, score, group)
-    w = Window.partitionBy(*group).orderBy("score")
-    distinct = Window.partitionBy(*group)
+    points = _score_points(df, label, score, group).withColumnRenamed("pos", "positives")
+    numbered = global_positions(points, [*group, "score"]).withColumn("whole", F.lit(0))
+    spans = numbered.groupBy(F.col("whole").alias("of_whole"), *[F.col(g).alias(f"of_{g}") for g in group]).agg(
+        F.min("pos").alias("first"), F.count("*").alias("n_points"))
     binned = (
-        points.withColumn("i", F.row_number().over(w) - 1)
-        .withColumn("n_points", F.count("*").over(distinct))
-        .withColumn("bin", F.floor(F.col("i") * bins / F.col("n_points")))
-        .groupBy(*group, "bin").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
+        numbered.join(spans, [F.col(g).eqNullSafe(F.col(f"of_{g}")) for g in ["whole", *group]])
+        .withColumn("bin", F.floor((F.col("pos") - F.col("first")) * bins / F.col("n_points")))
+        .groupBy(*group, "bin").agg(F.sum("positives").alias("pos"), F.sum("neg").alias("neg"))
     )
     return _auc_from_points(binned, group, "bin")
 
@@ -184,8 +183,8 @@ def running_hit_rate(items: DataFrame, hits: DataFrame, order: str, groups: Sequ
 
     ``items`` lists the ordered items once; ``hits`` holds (group, item)
     for each hit.  Positions are computed once for all groups and hits are
-    summed per full block of ``every`` items; the cumulative sum then runs
-    over one row per block, so the ordered window stays small.
+    summed per full block of ``every`` items.  The cumulative sum runs inside
+    stretches of blocks and over one row per stretch, so no window is large.
     """
     positioned = global_positions(items.select(order), [order])
     full_blocks = positioned.count() // every
@@ -198,12 +197,15 @@ def running_hit_rate(items: DataFrame, hits: DataFrame, order: str, groups: Sequ
         .filter(F.col("block") <= full_blocks)
         .groupBy(group, "block").agg(F.count("*").alias("block_hits"))
     )
-    grid = spark.createDataFrame([(g,) for g in groups], f"{group} string").select(
-        group, F.explode(F.sequence(F.lit(1), F.lit(full_blocks))).alias("block")).withColumn(
-        "block", F.col("block").cast("long"))
-    blocks = grid.join(block_sums, [group, "block"], "left").fillna(0, ["block_hits"])
-    cw = Window.partitionBy(group).orderBy("block").rowsBetween(Window.unboundedPreceding, 0)
-    return blocks.select(
+    grid = spark.range(1, full_blocks + 1).select(
+        F.explode(F.array(*[F.lit(g) for g in groups])).alias(group), F.col("id").alias("block"))
+    blocks = grid.join(block_sums, [group, "block"], "left").fillna(0, ["block_hits"]).withColumn(
+        "stretch", F.floor(F.col("block") / BLOCKS_PER_STRETCH))
+    earlier = Window.partitionBy(group).orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    before = blocks.groupBy(group, "stretch").agg(F.sum("block_hits").alias("n")).select(
+        group, "stretch", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    cw = Window.partitionBy(group, "stretch").orderBy("block").rowsBetween(Window.unboundedPreceding, 0)
+    return blocks.join(before, [group, "stretch"]).select(
         group, (F.col("block") * every).cast("long").alias("n"),
-        F.sum("block_hits").over(cw).cast("long").alias("hits"),
+        (F.col("before") + F.sum("block_hits").over(cw)).cast("long").alias("hits"),
     ).withColumn("rate", F.col("hits") / F.col("n"))
