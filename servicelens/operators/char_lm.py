@@ -293,12 +293,14 @@ def char_lm_score(model: CharLanguageModel, texts: DataFrame, id_col: str, text_
     parallel = texts.sparkSession.sparkContext.defaultParallelism
     tb_count = block_count(n_texts, texts_per_block,
                            at_least=min(parallel, max(1, n_texts // 250)))
-    cb_count = block_count(max(sizes.values()), classes_per_block)
+    # A task with few classes keeps few blocks, so its texts are not copied for the largest task.
+    cb_counts = {t: block_count(sizes.get(t, 1), classes_per_block) for t in tasks}
+    cb_count = F.create_map(*[F.lit(x) for item in cb_counts.items() for x in item])[F.col("task")]
 
     rows = (
         model.counts.filter(F.col("task").isin(tasks))
         .join(stats, ["task", "class"]).join(task_stats, "task")
-        .withColumn("cb", assign_block(F.col("class"), cb_count))
+        .withColumn("cb", F.pmod(F.xxhash64("class"), cb_count).cast("int"))
     )
     rows = replicate(rows, "tb", tb_count)
     id_type = texts.schema[id_col].dataType
@@ -306,7 +308,7 @@ def char_lm_score(model: CharLanguageModel, texts: DataFrame, id_col: str, text_
                            F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     queries = queries.withColumn("tb", assign_block(F.col("id"), tb_count))
     queries = queries.withColumn("task", F.explode(F.array(*[F.lit(t) for t in tasks])))
-    queries = replicate(queries, "cb", cb_count)
+    queries = queries.withColumn("cb", F.explode(F.sequence(F.lit(0), cb_count - 1)))
 
     def run(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if left.empty or right.empty:
@@ -320,7 +322,7 @@ def char_lm_score(model: CharLanguageModel, texts: DataFrame, id_col: str, text_
         out.insert(0, "task", task)
         return out
 
-    single_block = cb_count == 1
+    single_block = max(cb_counts.values()) == 1
     scored = (
         queries.groupBy("task", "tb", "cb")
         .cogroup(rows.groupBy("task", "tb", "cb"))

@@ -72,3 +72,16 @@ def test_block_count_does_not_change_scores(spark):
     a = {(r.id, r["class"]): r.probability for r in one.collect()}
     for r in many.collect():
         assert a[(r.id, r["class"])] == pytest.approx(r.probability)
+
+
+def test_tasks_of_different_size_keep_their_own_blocks(spark):
+    texts = spark.createDataFrame([(str(i), "ab" * (i % 5) + "c" * (i % 3)) for i in range(30)],
+                                  "id string, text string")
+    labels = texts.selectExpr("id", "'many' AS task", "id AS class").unionByName(
+        texts.selectExpr("id", "'two' AS task", "string(id % 2) AS class"))
+    model = char_lm.char_lm_fit(texts, labels, "id", "text", 2)
+    whole = char_lm.char_lm_score(model, texts, "id", "text", ["many", "two"], keep=3)
+    cut = char_lm.char_lm_score(model, texts, "id", "text", ["many", "two"], keep=3, classes_per_block=4)
+    cols = ["id", "task", "class", "rank"]
+    assert sorted(whole.select(cols).collect()) == sorted(cut.select(cols).collect())
+    assert whole.filter("task = 'two'").count() == 60 and whole.filter("task = 'many'").count() == 90
