@@ -135,3 +135,17 @@ def test_keyed_tables_are_idempotent_and_order_free(spark, odd_dir):
     want = exports.merge_incident_counts(spark, odd_dir).collect()
     got = store.read_store(spark, path).select("change_id", "amount").collect()
     assert sorted(got) == sorted(want)
+
+
+def test_streams_read_tables_stored_as_folders(spark, small_dir):
+    folder = tempfile.mkdtemp(prefix="folders-")
+    for name in ("incident_tickets", "change_records", "change_incident_counts", "api_requests"):
+        read_table(spark, small_dir, name).repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    got = streams.stream_merge_incident_tickets(spark, folder)
+    assert got.count() == read_table(spark, small_dir, "incident_tickets").select("incident_id").distinct().count()
+    for name in ("change_records", "api_requests"):
+        seen = []
+        stream = streams.table_stream(spark, folder, name, batch_bytes=1)
+        stream.writeStream.foreachBatch(lambda batch, _: seen.append(batch.count())).option(
+            "checkpointLocation", tempfile.mkdtemp(prefix="seen-")).trigger(availableNow=True).start().awaitTermination()
+        assert len(seen) > 1 and sum(seen) == read_table(spark, small_dir, name).count()
