@@ -85,3 +85,13 @@ def test_tasks_of_different_size_keep_their_own_blocks(spark):
     cols = ["id", "task", "class", "rank"]
     assert sorted(whole.select(cols).collect()) == sorted(cut.select(cols).collect())
     assert whole.filter("task = 'two'").count() == 60 and whole.filter("task = 'many'").count() == 90
+
+
+def test_model_and_texts_are_not_copied_for_every_block(spark):
+    texts = spark.range(3000).selectExpr("string(id) AS id", "concat('text ', id) AS text")
+    model = char_lm.char_lm_fit(texts, texts.selectExpr("id", "'t' AS task", "id AS class"), "id", "text", 2).persist()
+    assert model.grams.count() == 2 * 3000
+    best = char_lm.char_lm_score(model, texts.filter("id < 40"), "id", "text", ["t"], keep=1)
+    assert best.count() == texts.filter("id < 40").count()
+    counted = {(r.context, r.symbol): r.n for r in model.counts.filter("class = '11'").collect()}
+    assert counted["1", "1"] == 1 and counted["", "t"] == 2 and counted["", "1"] == 2
