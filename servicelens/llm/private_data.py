@@ -25,8 +25,8 @@ from servicelens.llm.common import stored
 
 KINDS = ("email", "ip", "card", "phone")
 
-#: Examples of each kind and label that the fit reads, about, and the precision asked of added spans.
-TRAIN_SPANS, PRECISION = 4_000, 0.99
+#: The most that all examples of a kind and label weigh together, and the precision asked of added spans.
+MOST_WEIGHT, PRECISION = 4_000, 0.99
 #: Base spans of a kind that one text gives as examples, so that a long list does not outweigh other texts.
 EXAMPLES = 8
 
@@ -199,25 +199,25 @@ def _selected(spans: DataFrame, precision: float) -> DataFrame | None:
     sizes = known.groupBy("kind", "label").count().collect()
     if len({r["label"] for r in sizes}) < 2:
         return None
-    # An even share of each kind and label by hash, so that a frequent one does not crowd out the others.
-    share = F.create_map(*[F.lit(x) for r in sizes for x in (f"{r['kind']}{r['label']}", TRAIN_SPANS / r["count"])])
-    place = F.pmod(F.xxhash64("row", "kind", "start", "features"), F.lit(2**30)) / 2**30
-    sample = (known.filter(place < share[F.concat("kind", "label")])
-              .select("row", "kind", F.col("label").cast("double").alias("label"), array_to_vector("features").alias("features"))
-              .repartition(4).cache())
+    # All examples count; those of a frequent kind and label weigh less, so that they do not crowd out the others.
+    weight = F.create_map(*[F.lit(x) for r in sizes for x in (f"{r['kind']}{r['label']}", min(1.0, MOST_WEIGHT / r["count"]))])
+    examples = known.select("row", "kind", F.col("label").cast("double").alias("label"), array_to_vector("features").alias("features"),
+                            weight[F.concat("kind", "label")].alias("weight")).persist()
     check = F.pmod(F.xxhash64("row"), F.lit(4)) == 0
-    n, ones = sample.filter(~check).agg(F.count("*"), F.sum("label")).first()
+    n, ones = examples.filter(~check).agg(F.count("*"), F.sum("label")).first()
     if not n or ones in (0, n):
-        sample.unpersist()
+        examples.unpersist()
         return None
-    model = GBTClassifier(maxIter=15, maxDepth=4, seed=11).fit(sample.filter(~check))
+    model = GBTClassifier(maxIter=15, maxDepth=4, seed=11, weightCol="weight").fit(examples.filter(~check))
     score = vector_to_array("probability")[1]
-    tested = model.transform(sample.filter(check)).select("kind", "label", score.alias("score"))
-    # The lowest score from which on the examples of a kind are as precise as asked.
-    above = Window.partitionBy("kind").orderBy(F.desc("score")).rangeBetween(Window.unboundedPreceding, 0)
-    least = (tested.withColumn("precision", F.avg("label").over(above)).filter(F.col("precision") >= precision)
-             .groupBy("kind").agg(F.min("score")).collect())
-    sample.unpersist()
+    # The lowest score, in steps of 1/10000, from which on the examples of a kind are as precise as asked.
+    step = F.floor(score * 10_000).alias("step")
+    tested = model.transform(examples.filter(check)).groupBy("kind", step).agg(
+        F.sum("weight").alias("all"), F.sum(F.col("weight") * F.col("label")).alias("right"))
+    above = Window.partitionBy("kind").orderBy(F.desc("step"))
+    least = (tested.withColumn("precision", F.sum("right").over(above) / F.sum("all").over(above))
+             .filter(F.col("precision") >= precision).groupBy("kind").agg(F.min("step") / 10_000).collect())
+    examples.unpersist()
     if not least:
         return None
     limit = F.create_map(*[F.lit(x) for kind, lowest in least for x in (kind, max(lowest, 0.5))])

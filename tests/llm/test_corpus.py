@@ -254,3 +254,22 @@ def test_clustered_vectors_need_few_parts():
     x = centres[random_rows.integers(0, 40, 4000)] + 0.1 * random_rows.normal(size=(4000, 16))
     parts, probes, _, _ = partition_search.fit_partitions(x, 500_000, 10, 0.97)
     assert parts >= 16 and probes <= parts // 4
+
+
+def test_private_data_learns_from_every_example(spark, monkeypatch):
+    class Enough(Exception):
+        pass
+
+    class Trees:
+        def __init__(self, **settings):
+            assert settings["weightCol"] == "weight"
+
+        def fit(self, rows):
+            raise Enough(rows.count())
+
+    monkeypatch.setattr(private_data, "GBTClassifier", Trees)
+    spans = spark.range(12000).selectExpr("struct(id, id AS hash) AS row", "'phone' AS kind", "0 AS start", "9 AS end",
+                                          "int(id % 2) AS label", "array(double(id % 7)) AS features")
+    with pytest.raises(Enough) as fitted:
+        private_data._selected(spans, 0.99)
+    assert fitted.value.args == (spans.filter("pmod(xxhash64(row), 4) <> 0").count(),)
