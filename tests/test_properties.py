@@ -95,3 +95,14 @@ def test_model_and_texts_are_not_copied_for_every_block(spark):
     assert best.count() == texts.filter("id < 40").count()
     counted = {(r.context, r.symbol): r.n for r in model.counts.filter("class = '11'").collect()}
     assert counted["1", "1"] == 1 and counted["", "t"] == 2 and counted["", "1"] == 2
+
+
+def test_texts_are_scored_for_the_wanted_tasks_only(spark):
+    texts = spark.createDataFrame([("1", "ab", ["a"]), ("2", "b", ["a", "b"]), ("3", "c", [])],
+                                  "id string, text string, wanted array<string>")
+    labels = texts.selectExpr("id", "explode(array('a', 'b')) AS task", "id AS class")
+    model = char_lm.char_lm_fit(texts, labels, "id", "text", 2)
+    all_of_them = char_lm.char_lm_score(model, texts, "id", "text", ["a", "b"])
+    some = char_lm.char_lm_score(model, texts, "id", "text", ["a", "b"], wanted_col="wanted")
+    want = {tuple(r) for r in all_of_them.select("id", "task", "class", "rank").collect() if (r.id, r.task) in {("1", "a"), ("2", "a"), ("2", "b")}}
+    assert {tuple(r) for r in some.select("id", "task", "class", "rank").collect()} == want and len(want) == 9
