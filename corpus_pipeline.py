@@ -21,7 +21,7 @@ from servicelens.sources.tables import read_table
 
 def _numbered(docs: DataFrame) -> DataFrame:
     """The documents with a unique ``_row``, stored so that it stays; ids may be missing or repeated."""
-    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered", "zstd")
 
 
 def _without(docs: DataFrame, rejected: DataFrame, name: str) -> DataFrame:
@@ -59,10 +59,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents until the sources have their target sizes."""
-    rows = _numbered(docs)
-    repeats = stored(mixing.mix(rows, row_col="_row").select("_row", F.col("repeats").alias("_repeats")), "repeats")
-    mixed = rows.join(repeats, "_row")
-    return mixed.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("_repeats").cast("int")))).select(docs.columns)
+    return mixing.repeat_mixed(docs)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

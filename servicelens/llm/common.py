@@ -14,14 +14,14 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 BROADCAST_ROWS = 100_000
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, compression: str | None = None) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and read it back.
 
     The copy survives lost executors and keeps later steps from computing
-    ``df`` again.
+    ``df`` again.  Whole texts take less room with ``zstd``.
     """
     path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from servicelens.llm.common import join_sized, stored, word_count
@@ -49,20 +49,43 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS,
 
 
 def mix(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source",
-        text_col: str = "text", row_col: str | None = None) -> DataFrame:
+        text_col: str = "text") -> DataFrame:
     """(id, size, source_size, target, repeats): how often the mix takes each document.
 
-    With ``row_col``, that column stands in place of the id, which may then be
-    missing or repeated; the choice does not depend on it.
-
     Size is the number of words; empty and NULL texts have size 0.  NULL is a
     source of its own, last in order.  Rows with the same id and text share a
     hash and are taken together.  The remainder of a source misses its target
     by less than half a document.  An empty table gives no rows.
     """
-    rows = stored(docs.select(
-        F.col(row_col or id_col).alias("id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"),
-        F.shiftrightunsigned(F.xxhash64(id_col, text_col), 64 - LEVEL_BITS * LEVELS).alias("hash")), "mix-sizes")
+    rows = _sized(docs, id_col, source_col, text_col)
+    return _with_source(rows, _planned(rows)).select(
+        F.col("id").alias(id_col), "size", "source_size", "target", _repeats().alias("repeats"))
+
+
+def repeat_mixed(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source",
+                 text_col: str = "text") -> DataFrame:
+    """The rows of ``docs``, each as often as ``mix`` takes it; 0 times leaves it out.
+
+    A row's hash and the plan of its source decide, so texts are neither
+    shuffled nor stored.
+    """
+    plan = _planned(_sized(docs, id_col, source_col, text_col))
+    rows = docs.select(F.struct("*").alias("doc"), F.col(source_col).alias("source"), _hash(id_col, text_col))
+    copies = F.array_repeat(F.col("doc"), _repeats().cast("int"))
+    return _with_source(rows, plan).select(F.explode(copies).alias("doc")).select("doc.*")
+
+
+def _hash(id_col: str, text_col: str) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(id_col, text_col), 64 - LEVEL_BITS * LEVELS).alias("hash")
+
+
+def _sized(docs: DataFrame, id_col: str, source_col: str, text_col: str) -> DataFrame:
+    return stored(docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"),
+                              word_count(F.col(text_col)).alias("size"), _hash(id_col, text_col)), "mix-sizes")
+
+
+def _planned(rows: DataFrame) -> DataFrame:
+    """Passes over each source, and the hashes that the remainder takes: all below ``low``, and ``last``."""
     sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
     plan = source_targets(sizes).withColumn(
         "passes", F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0))
@@ -75,12 +98,13 @@ def mix(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source",
     off = F.abs(F.col("size") - missing)
     last = _with_source(rows, plan).filter((F.col("hash") >= F.col("low")) & (off < missing)).groupBy("source").agg(
         F.min(F.struct(off.alias("off"), "hash")).alias("last")).select(F.col("source").alias("_last"), "last.hash")
-    plan = stored(plan.join(last, F.col("source").eqNullSafe(F.col("_last")), "left").select(
+    return stored(plan.join(last, F.col("source").eqNullSafe(F.col("_last")), "left").select(
         *plan.columns, F.coalesce("hash", F.lit(-1)).alias("last")), "mix-last")
+
+
+def _repeats() -> Column:
     below = (F.col("hash") < F.col("low")) | (F.col("hash") == F.col("last"))
-    chosen = F.least(F.col("passes") + below.cast("long"), F.lit(MAX_REPEATS))
-    return _with_source(rows, plan).select(
-        F.col("id").alias(row_col or id_col), "size", "source_size", "target", chosen.alias("repeats"))
+    return F.least(F.col("passes") + below.cast("long"), F.lit(MAX_REPEATS))
 
 
 def _with_source(rows: DataFrame, plan: DataFrame) -> DataFrame:

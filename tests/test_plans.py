@@ -1,8 +1,16 @@
 """Physical plans: pushed filters, pruned scans, top-k limits, no row-at-a-time Python."""
 
+import pytest
+
 from servicelens.plans import changes, incidents, risk
 
 
+@pytest.fixture(autouse=True)
+def nothing_cached(spark):
+    """Tables that other jobs left in the cache would take the place of scans."""
+    spark.catalog.clearCache()
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
