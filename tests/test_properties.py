@@ -106,3 +106,10 @@ def test_texts_are_scored_for_the_wanted_tasks_only(spark):
     some = char_lm.char_lm_score(model, texts, "id", "text", ["a", "b"], wanted_col="wanted")
     want = {tuple(r) for r in all_of_them.select("id", "task", "class", "rank").collect() if (r.id, r.task) in {("1", "a"), ("2", "a"), ("2", "b")}}
     assert {tuple(r) for r in some.select("id", "task", "class", "rank").collect()} == want and len(want) == 9
+
+
+def test_many_classes_do_not_multiply_copies_of_the_texts():
+    assert char_lm.class_blocks(3_000, 16_000, 12) == 1
+    assert char_lm.class_blocks(30_000, 16_000, 12) == 8
+    assert char_lm.class_blocks(160_000, 16_000, 12) == 24
+    assert char_lm.class_blocks(1_600_000, 16_000, 12) == 100
