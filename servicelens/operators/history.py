incidents_near_change: count by running sums instead of copying each day 31 times

Symptom: Counting the incidents near each change took more and more shuffle and sorting as tickets were added.
Evidence: The daily incident counts of each CI were copied to all 31 days on which a change could end. For 480,000 tickets, the join read 9.9 million rows.
Fix: Each incident adds a step up on the first day that counts it and a step down after the last. The steps are summed per CI and day, and their running sum is the amount for a change that ends on that day. Incidents with several open days need no path of their own any more.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 552 -> 320 s, shuffle 1.51 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 439 -> 101 MB; at 6 GB of input CPU 2258 -> 818 s, shuffle 8.60 -> 2.16 GB, spill 0.00 -> 0.18 GB, read 0.72 -> 0.72 GB, longest task 48 -> 34 s, peak JVM execution memory of a task 370 -> 671 MB; with hot keys, at 1 GB of input CPU 695 -> 269 s, shuffle 1.32 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 26 -> 8 s, peak JVM execution memory of a task 472 -> 101 MB.

@@ -8,7 +8,7 @@ configuration item in a window of days around the end of implementation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from servicelens.functions import HISTORY_TOKEN_PREFIXES, prefixed_tokens, utc_date
@@ -92,56 +92,44 @@ def incidents_near_change(change_records: DataFrame, incidents: DataFrame, days:
     ``before`` counts incidents opened 0..days days up to the end day, ``after``
     those opened from the end day through the following days.
 
-    The range join is an equi-join on (CI, end day): incident counts are first
-    aggregated per (CI, open day) and each daily count is copied to the end
-    days it can reach, so a hot CI costs one row per day instead of one row
-    per incident pair.  Incidents that carry more than one open day on a CI
-    (re-versioned tickets) would be counted twice that way; that rare set
-    takes an exact per-incident path instead.
+    The number of incidents that a change would count goes up and down with its end
+    day.  So each incident adds one step up and one down on its CI, and the running
+    sum of a CI's steps is the amount for every end day.  Steps are summed per day
+    first: a hot CI has a row per calendar day, however many incidents and changes.
     """
     if direction not in ("before", "after"):
         raise ValueError("direction must be 'before' or 'after'")
     changes = (
         eligible_changes(change_records)
         .filter(F.col("latest_impl_end").isNotNull() & F.col("logical_name").isNotNull())
-        .select("change_number", F.col("logical_name").alias("ci"),
-                utc_date("latest_impl_end").alias("end_day"))
+        .select("change_number", F.col("logical_name").alias("ci"), utc_date("latest_impl_end").alias("day"))
     )
-    # One row per (CI, incident) with its distinct open days: a small set,
-    # and the hot CI spreads over many incidents, hence over many tasks.
+    # The first end day that counts an incident; re-versioned tickets may have several.
+    first = F.date_sub(utc_date("open_time"), 0 if direction == "before" else days)
     per_incident = (
         incidents.filter(F.col("logical_name").isNotNull() & F.col("open_time").isNotNull())
         .groupBy(F.col("logical_name").alias("ci"), "incident_id")
-        .agg(F.array_distinct(F.collect_list(utc_date("open_time"))).alias("days"))
+        .agg(F.sort_array(F.collect_set(first)).alias("firsts"))
+        # Rows without an incident ID count as one incident, but only if all have the same day.
+        .filter(F.col("incident_id").isNotNull() | (F.size("firsts") == 1))
     )
-    sign = 1 if direction == "before" else -1
 
-    def reach(day):
-        return F.transform(F.sequence(F.lit(0), F.lit(days)), lambda k: F.date_add(day, k * sign))
+    def steps(day_of, step: int):
+        return F.transform("firsts", lambda day, i: F.struct(day_of(day, i).alias("day"), F.lit(step).alias("step")))
 
-    daily = (
-        per_incident.filter(F.size("days") == 1)
-        .groupBy("ci", F.col("days")[0].alias("open_day")).agg(F.count("*").alias("n"))
-        .select("ci", "n", F.explode(reach(F.col("open_day"))).alias("end_day"))
+    # Where the reach of one open day runs into the next, the incident still counts once.
+    up = steps(lambda day, i: day, 1)
+    down = steps(lambda day, i: F.least(F.date_add(day, days + 1), F.get("firsts", i + 1)), -1)
+    per_day = (
+        per_incident.select("ci", F.explode(F.concat(up, down)).alias("s")).select("ci", "s.day", "s.step", F.lit(False).alias("asked"))
+        .unionByName(changes.select("ci", "day", F.lit(0).alias("step"), F.lit(True).alias("asked")))
+        .groupBy("ci", "day").agg(F.sum("step").alias("step"), F.max("asked").alias("asked"))
     )
-    from_daily = (
-        changes.join(daily, ["ci", "end_day"])
-        .groupBy("change_number").agg(F.sum("n").alias("n"))
-    )
-    several = (
-        per_incident.filter(F.size("days") > 1)
-        .select("ci", "incident_id", F.explode("days").alias("open_day"))
-        .select("ci", "incident_id", F.explode(reach(F.col("open_day"))).alias("end_day"))
-    )
-    from_several = (
-        changes.join(several, ["ci", "end_day"])
-        .groupBy("change_number").agg(F.countDistinct("incident_id").alias("n"))
-    )
-    return (
-        from_daily.unionByName(from_several)
-        .groupBy("change_number").agg(F.sum("n").cast("long").alias("amount"))
-        .filter(F.col("amount") >= 1)
+    amounts = (
+        per_day.withColumn("amount", F.sum("step").over(Window.partitionBy("ci").orderBy("day")))
+        .filter(F.col("asked") & (F.col("amount") >= 1))
     )
+    return changes.join(amounts, ["ci", "day"]).select("change_number", "amount")
 
 
 def frequent_incident_changes(near: DataFrame, above: int = 2) -> DataFrame:
