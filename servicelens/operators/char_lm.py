char_lm_fit: keep labels beside their texts instead of joining the history to itself

Symptom: Fitting the language models read the kept change history again for the texts, the outcomes and the attribute values.
Evidence: The texts were joined with a grouped table of labels made from the same rows. With the counts of examples, that took eight passes over the kept history.
Fix: The labels of a change are a list in the row of its text. A table of labels can still be given. Texts without an id or a label are treated as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1281 -> 1067 s, shuffle 0.95 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 4.64 -> 2.27 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 5152 -> 4835 s, shuffle 5.51 -> 4.20 GB, spill 1.61 -> 0.00 GB, read 28.18 -> 13.70 GB, longest task 34 -> 30 s, peak JVM execution memory of a task 672 -> 143 MB; with hot keys, at 1 GB of input CPU 1160 -> 1088 s, shuffle 0.87 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 4.57 -> 2.23 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -137,15 +137,22 @@ def _merge_grams(group: pa.Table) -> pa.Table:
     return pa.Table.from_batches([_packed(list(numbers), np.repeat(owner, sizes), grams, n.flatten().to_numpy(zero_copy_only=False))])
 
 
-def char_lm_fit(texts: DataFrame, labels: DataFrame, id_col: str, text_col: str,
+def char_lm_fit(texts: DataFrame, labels: DataFrame | str, id_col: str, text_col: str,
                 order: int, tasks: list[str] | None = None) -> CharLanguageModel:
-    """Fit the tasks in ``labels`` (id, task, class) that share one text per id.
+    """Fit the tasks in ``labels`` that share one text per id.
 
+    ``labels`` is a table (id, task, class) or, where they come from the same rows as
+    the texts, an array column of ``texts`` with (task, class), which needs no join.
     Each text meets all its labels at once, so several models over the same text
-    cost one pass over the characters.
+    cost one pass over the characters.  Texts without an id add no grams.
     """
-    own = labels.groupBy(id_col).agg(F.collect_list(F.struct("task", "class")).alias("labels"))
-    rows = texts.select(id_col, F.coalesce(F.col(text_col), F.lit("")).alias("text")).join(own, id_col).select("text", "labels")
+    text = F.coalesce(F.col(text_col), F.lit("")).alias("text")
+    if isinstance(labels, str):
+        rows = texts.filter(F.col(id_col).isNotNull() & (F.size(labels) > 0)).select(text, F.col(labels).alias("labels"))
+        labels = texts.select(F.inline(labels))
+    else:
+        own = labels.groupBy(id_col).agg(F.collect_list(F.struct("task", "class")).alias("labels"))
+        rows = texts.select(id_col, text).join(own, id_col).select("text", "labels")
 
     def count(batches):
         for batch in batches:

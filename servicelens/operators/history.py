@@ -158,17 +158,16 @@ SUGGESTED_ATTRIBUTES = (
 """The five suggestible attributes: (name, change column, token prefix, values kept)."""
 
 
-def attribute_values(changes: DataFrame, id_col: str = "change_number") -> DataFrame:
-    """Long form (id, attribute, value) of the suggestible attributes; NULL values dropped."""
-    stacked = F.explode(F.array(*[
+def attribute_values(changes: DataFrame, id_col: str = "change_number", listed: bool = False) -> DataFrame:
+    """Long form (id, attribute, value) of the suggestible attributes; NULL values dropped.
+
+    If ``listed``, the changes as they are, with these pairs in the array column ``values``.
+    """
+    pairs = F.filter(F.array(*[
         F.struct(F.lit(name).alias("attribute"), F.col(column).alias("value"))
         for name, column, _, _ in SUGGESTED_ATTRIBUTES
-    ]))
-    return (
-        changes.select(id_col, stacked.alias("a"))
-        .select(id_col, "a.attribute", "a.value")
-        .filter(F.col("value").isNotNull())
-    )
+    ]), lambda pair: pair["value"].isNotNull())
+    return changes.withColumn("values", pairs) if listed else changes.select(id_col, F.inline(pairs))
 
 
 def attribute_domains(change_records: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from servicelens.functions import (
@@ -44,27 +44,23 @@ def fit_risk_models(history: DataFrame, suggesters: bool = True,
     once per change together with the risk model's; with ``feature_text``
     the unigram model over joined attribute tokens.
     """
-    texts = history.select("change_number", clean_text("description").alias("text"))
-    labels = history.select(
-        "change_number", F.lit(RISK_TASK).alias("task"),
-        F.when(F.col("result"), F.lit("true")).otherwise(F.lit("false")).alias("class"),
-    )
+    def label(task: Column, value: Column) -> Column:
+        return F.struct(task.alias("task"), value.alias("class"))
+
+    # Labels stay in the row of their text, so the history is not joined to itself.
+    examples, outcome = history, F.when(F.col("result"), F.lit("true")).otherwise(F.lit("false"))
+    labels = F.array(label(F.lit(RISK_TASK), outcome))
     if suggesters:
-        labels = labels.unionByName(
-            attribute_values(history).select(
-                "change_number", F.col("attribute").alias("task"), F.col("value").alias("class"))
-        )
-    bigram = char_lm.char_lm_fit(texts, labels, "change_number", "text", 2,
+        examples = attribute_values(history, listed=True)
+        labels = F.concat(labels, F.transform("values", lambda v: label(v["attribute"], v["value"])))
+    texts = examples.select("change_number", clean_text("description").alias("text"), labels.alias("labels"))
+    bigram = char_lm.char_lm_fit(texts, "labels", "change_number", "text", 2,
                                  [RISK_TASK] + (SUGGESTER_TASKS if suggesters else []))
     if not feature_text:
         return RiskModels(bayes.bayes_fit(history, id_col="change_number"), bigram)
-    feature_texts = history.select("change_number", features_to_text("features").alias("text"))
-    feature_labels = history.select(
-        "change_number", F.lit(FEATURES_TASK).alias("task"),
-        F.when(F.col("result"), F.lit("true")).otherwise(F.lit("false")).alias("class"),
-    )
-    unigram = char_lm.char_lm_fit(feature_texts, feature_labels, "change_number", "text", 1,
-                                  [FEATURES_TASK])
+    feature_texts = history.select("change_number", features_to_text("features").alias("text"),
+                                   F.array(label(F.lit(FEATURES_TASK), outcome)).alias("labels"))
+    unigram = char_lm.char_lm_fit(feature_texts, "labels", "change_number", "text", 1, [FEATURES_TASK])
     return RiskModels(bayes.bayes_fit(history, id_col="change_number"),
                       char_lm.union_models(bigram, unigram))
 
