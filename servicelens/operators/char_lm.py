char_lm_fit: add the number of examples before unpacking the counts

Symptom: Returning the fitted models as a table shuffled and sorted every single gram.
Evidence: The packed counts were unpacked into 2.8 million rows first and then joined with the number of training texts of each class.
Fix: The join comes first, while a class still has a few packed rows, and the result is unpacked on the way out.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1281 -> 1067 s, shuffle 0.95 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 4.64 -> 2.27 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 5152 -> 4835 s, shuffle 5.51 -> 4.20 GB, spill 1.61 -> 0.00 GB, read 28.18 -> 13.70 GB, longest task 34 -> 30 s, peak JVM execution memory of a task 672 -> 143 MB; with hot keys, at 1 GB of input CPU 1160 -> 1088 s, shuffle 0.87 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 4.57 -> 2.23 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -57,20 +57,25 @@ class CharLanguageModel:
     @property
     def counts(self) -> DataFrame:
         """One row for each gram of a class: task, class, context, symbol, n."""
-        each = F.regexp_extract_all("grams", F.concat(F.lit("(?s)(.{"), "length", F.lit("})")), F.lit(1))
-        rows = self.grams.select("task", "class", "length", F.explode(F.arrays_zip(each.alias("g"), F.col("n"))).alias("c"))
-        return rows.select("task", "class", F.expr("substring(c.g, 1, length - 1)").alias("context"),
-                           F.expr("substring(c.g, length, 1)").alias("symbol"), "c.n")
+        return _unpacked(self.grams)
 
     def table(self) -> DataFrame:
-        return self.counts.join(self.examples, ["task", "class"]).select(
-            "task", "class", "context", "symbol", "n", "examples"
-        )
+        """The counts with the training texts of their class."""
+        # Joined while packed: a class has a few rows then, not one for each gram.
+        return _unpacked(self.grams.join(self.examples, ["task", "class"]), "examples")
 
     def persist(self) -> "CharLanguageModel":
         return CharLanguageModel(self.grams.persist(), self.examples.persist(), self.orders)
 
 
+def _unpacked(packed: DataFrame, *more: str) -> DataFrame:
+    """One row for each gram of packed counts, with the columns ``more`` of its class."""
+    each = F.regexp_extract_all("grams", F.concat(F.lit("(?s)(.{"), "length", F.lit("})")), F.lit(1))
+    rows = packed.select("task", "class", "length", F.explode(F.arrays_zip(each.alias("g"), F.col("n"))).alias("c"), *more)
+    return rows.select("task", "class", F.expr("substring(c.g, 1, length - 1)").alias("context"),
+                       F.expr("substring(c.g, length, 1)").alias("symbol"), "c.n", *more)
+
+
 def _code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), dtype=np.uint32)
 

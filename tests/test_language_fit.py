@@ -32,3 +32,17 @@ def test_history_is_not_joined_to_itself(spark):
     assert "Join" not in model.grams._jdf.queryExecution().optimizedPlan().toString()
     assert sorted(map(tuple, history.attribute_values(past).filter("change_number = 'C2'").collect())) == [
         ("C2", "affected.item", "ci"), ("C2", "category", "hw")]
+
+
+def test_examples_are_added_before_grams_are_unpacked(spark):
+    # A made-up text with a line break and a character outside the basic plane.
+    texts = spark.createDataFrame([("1", "a\n𝄞", [("t", "x")]), ("2", "a", [("t", "x"), ("t", "y")])],
+                                  "id string, text string, labels array<struct<task string, class string>>")
+    model = char_lm.char_lm_fit(texts, "labels", "id", "text", 2, ["t"])
+    table = model.table()
+    assert table.columns == ["task", "class", "context", "symbol", "n", "examples"]
+    examples = {r["class"]: r.examples for r in model.examples.collect()}
+    assert examples == {"x": 2, "y": 1}
+    assert sorted(map(tuple, table.collect())) == sorted((*r, examples[r["class"]]) for r in model.counts.collect())
+    above_join = table._jdf.queryExecution().optimizedPlan().toString().split("Join")[0]
+    assert "Generate explode" in above_join
